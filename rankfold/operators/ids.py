@@ -83,3 +83,41 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | st
     if size_name:
         out = out.withColumn(size_name, F.col(end) - F.col(start) + 1)
     return out.drop(pos, start, end)
+
+
+def running_total(df: DataFrame, order: Sequence[Column | str], values: Sequence[str],
+                  prefix: str = "before_") -> DataFrame:
+    """Add ``prefix + v`` for each value column: the sum of ``v`` over all rows
+    strictly before this one in ``order`` (a total order).
+
+    A distributed prefix sum: range-sort, stamp, cut the lineage, total each
+    partition (one row per partition reaches the Spark driver), then add each
+    partition's offset to a running sum inside the partition.
+    """
+    from pyspark.sql.window import Window
+
+    spark = df.sparkSession
+    stamped = df.orderBy(*_as_columns(order)).withColumn(
+        _STAMP, F.monotonically_increasing_id())
+    stamped = materialize(stamped, "running-total").withColumn(
+        _PART, F.shiftright(F.col(_STAMP), _LOCAL_BITS))
+    totals = (stamped.groupBy(_PART)
+              .agg(*[F.sum(v).alias(v) for v in values])
+              .orderBy(_PART).collect())
+    running = {v: 0 for v in values}
+    offsets = []
+    for row in totals:
+        offsets.append((row[_PART], *[running[v] for v in values]))
+        for v in values:
+            running[v] += row[v] or 0
+    offset_cols = [f"_rf_off_{i}" for i in range(len(values))]
+    schema = ", ".join([f"{_PART} long"] + [f"{c} double" for c in offset_cols])
+    offset_df = spark.createDataFrame(
+        [(o[0], *[float(x) for x in o[1:]]) for o in offsets], schema)
+    # Each window partition is one range partition of the sort, so no group
+    # is larger than a task's share of the sorted rows.
+    w = Window.partitionBy(_PART).orderBy(_STAMP).rowsBetween(Window.unboundedPreceding, -1)
+    out = stamped.join(F.broadcast(offset_df), _PART)
+    for v, c in zip(values, offset_cols):
+        out = out.withColumn(prefix + v, F.col(c) + F.coalesce(F.sum(v).over(w), F.lit(0)))
+    return out.drop(_STAMP, _PART, *offset_cols)

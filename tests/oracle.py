@@ -24,12 +24,12 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return _norm(v.asDict(recursive=True))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, bytearray):
         return bytes(v)
     return v
@@ -46,4 +46,4 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> None:
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert g == w, (repr(g)[:500], repr(w)[:500])
