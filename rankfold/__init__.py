@@ -17,4 +17,13 @@ Layout:
 * ``streaming`` -- incremental vote totals from a growing feedback log.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs on executors (pandas UDFs and grouped maps) refers to
+# helpers of this package.  Pickling the package's functions and classes by
+# value ships them with each task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

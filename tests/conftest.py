@@ -1,4 +1,9 @@
 import os
+
+# The test process also runs the Spark driver; a single BLAS thread keeps
+# NumPy's LAPACK calls from stalling next to the JVM.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 import sys
 import tempfile
 
