@@ -88,12 +88,3 @@ def approx_token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent lower-cased tokens, counted approximately in one pass."""
     tokens = co.token_rows(_corpus(spark, data_dir)).select(F.lower("token").alias("token"))
     return co.heavy_hitters(tokens)
-
-
-def wordpiece_vocab_load(spark: SparkSession, path: str) -> DataFrame:
-    """A subword vocabulary file as (token, id, vocab_size); id is the line position."""
-    lines = read_lines(spark, path)
-    size = lines.agg(F.count(F.lit(1)).alias("vocab_size"))
-    # One row: the vocabulary size joined to every line.
-    return (lines.crossJoin(F.broadcast(size)) if False else lines.join(F.broadcast(size), how="inner")) \
-        .select(F.col("text").alias("token"), F.col("line_no").alias("id"), "vocab_size")

@@ -64,3 +64,31 @@ def cosine(a: np.ndarray, b: np.ndarray):
 def top_indices(values: np.ndarray, k: int) -> list[int]:
     order = sorted(range(len(values)), key=lambda i: (-values[i], -i))
     return order[:k]
+
+
+PUNCT = r"!-/:-@\[-`{-~\p{P}"
+PIECE_WORDS = regex.compile(rf"[^\p{{White_Space}}{PUNCT}]+|[{PUNCT}]")
+
+
+def wordpiece(text: str | None, vocab: dict[str, int], unk: int) -> list[list[int]] | None:
+    """Greedy longest-match pieces per word, the whole word unknown on failure."""
+    if text is None:
+        return None
+    out = []
+    for word in PIECE_WORDS.findall(text.lower()):
+        if len(word) > 100:
+            out.append([unk])
+            continue
+        ids, pos = [], 0
+        while pos < len(word):
+            for end in range(len(word), pos, -1):
+                cand = word[pos:end] if pos == 0 else "##" + word[pos:end]
+                if cand in vocab:
+                    ids.append(vocab[cand])
+                    pos = end
+                    break
+            else:
+                ids = [unk]
+                break
+        out.append(ids)
+    return out
