@@ -94,14 +94,16 @@ def text_features(texts: DataFrame, word_vectors: DataFrame, mixture: DataFrame)
                           mx.top_clusters_column(scorer, "vector", N_CLUSTERS_KEPT).alias("clusters"))
 
 
-def feature_rows(judgments: DataFrame, features: DataFrame) -> DataFrame:
+def feature_rows(judgments: DataFrame, features: DataFrame, fill_similarity: float | None = None) -> DataFrame:
     """(qid, pair_id, features, label): the pointwise ranker's input rows.
 
     Features, in order: 11 query clusters, 11 document clusters, query
     vector, document vector, their difference, similarity, Euclidean
     distance and the 5 top dimensions of the difference.  Judgments with a
-    missing similarity give no row.
+    missing similarity give no row, unless ``fill_similarity`` stands in.
     """
+    if fill_similarity is not None:
+        judgments = judgments.withColumn("similarity", F.coalesce("similarity", F.lit(float(fill_similarity))))
     side = features.select(F.col("text").alias("_rf_text"), "vector", "clusters")
     q = side.select(F.col("_rf_text").alias("_rf_q"), F.col("vector").alias("q"),
                     F.col("clusters").alias("q_clusters"))
