@@ -66,15 +66,22 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str,
             .drop(_STAMP, _PART, _OFFSET))
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                name: str, size_name: str | None = None) -> DataFrame:
-    """Add ``name``: 1..n inside each group of non-null ``group`` keys, by ``order``.
+LARGE_GROUP_ROWS = 2_000_000  # a group this large is ranked by the range sort, not one task
 
-    The same as ``row_number()`` over ``partitionBy(group).orderBy(order)``,
-    but a group holding a large share of the rows is split across tasks by the
-    range sort instead of landing in one task.  ``size_name``, when given,
-    also receives n, the size of the row's group.
-    """
+
+def _rank_by_window(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str,
+                    size_name: str | None) -> DataFrame:
+    from pyspark.sql.window import Window
+
+    w = Window.partitionBy(*group)
+    out = df.withColumn(name, F.row_number().over(w.orderBy(*_as_columns(order))).cast("int"))
+    if size_name:
+        out = out.withColumn(size_name, F.count(F.lit(1)).over(w))
+    return out
+
+
+def _rank_by_sort(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str,
+                  size_name: str | None) -> DataFrame:
     pos, start, end = "_rf_pos", "_rf_start", "_rf_end"
     indexed = dense_index(df, [*_as_columns(group), *_as_columns(order)], pos)
     bounds = indexed.groupBy(*group).agg(F.min(pos).alias(start), F.max(pos).alias(end))
@@ -85,6 +92,38 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | st
     return out.drop(pos, start, end)
 
 
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
+                name: str, size_name: str | None = None,
+                large_group_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
+    """Add ``name``: 1..n inside each group of non-null ``group`` keys, by ``order``.
+
+    The same as ``row_number()`` over ``partitionBy(group).orderBy(order)``.
+    Groups are counted first: groups up to ``large_group_rows`` rows are
+    ranked by that window (one sort per group inside a task), and larger
+    groups go through a range-partitioned sort with per-partition offsets,
+    so a group holding a large share of the rows is split across tasks.
+    ``size_name``, when given, also receives n, the size of the row's group.
+    """
+    df = df.filter(_all_not_null(group))
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rf_n"))
+    big = sizes.filter(F.col("_rf_n") > large_group_rows).select(*group)
+    n_big = big.count()
+    if n_big == 0:
+        return _rank_by_window(df, group, order, name, size_name)
+    # At most rows / large_group_rows keys: a bounded set, broadcast after counting it.
+    big = F.broadcast(big)
+    small = _rank_by_window(df.join(big, list(group), "left_anti"), group, order, name, size_name)
+    large = _rank_by_sort(df.join(big, list(group), "left_semi"), group, order, name, size_name)
+    return small.unionByName(large)
+
+
+def _all_not_null(cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def running_total(df: DataFrame, order: Sequence[Column | str], values: Sequence[str],
                   prefix: str = "before_") -> DataFrame:
     """Add ``prefix + v`` for each value column: the sum of ``v`` over all rows

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfold.operators.ids import dense_index, rank_within
+from rankfold.operators.ids import dense_index, materialize, rank_within
 
 JUDGMENT_COLUMNS = ["qid", "pair_id", "rater", "query_text", "doc_text", "doc_id",
                     "similarity", "vote_sum", "true_rank"]
@@ -48,10 +48,13 @@ def judged_rows(feedback: DataFrame) -> DataFrame:
     return drop_zero_votes(feedback).filter(has_judgment_keys(feedback))
 
 
-def _text_key(*cols: str) -> Column:
-    # A 64-bit hash placed before the texts in join keys: the sort-merge join
-    # then compares numbers first and long texts only on equal hashes.
-    return F.xxhash64(*cols)
+def _key_pair(prefix: str, *cols: str) -> list[Column]:
+    """Two independent 64-bit hashes of ``cols``: a 128-bit grouping key.
+
+    Grouping and joining on these numbers instead of the texts keeps long
+    document texts out of every shuffle after the first.
+    """
+    return [F.xxhash64(*cols).alias(f"{prefix}1"), F.xxhash64(F.lit(1), *cols).alias(f"{prefix}2")]
 
 
 def collapse_votes(rows: DataFrame) -> DataFrame:
@@ -76,27 +79,35 @@ def collapse_votes(rows: DataFrame) -> DataFrame:
                     F.col("earliest.similarity").alias("similarity")))
 
 
-def assign_pair_ids(judgments: DataFrame) -> DataFrame:
-    """Add ``pair_id``: pairs numbered 0, 1, ... by their smallest row_id."""
-    pairs = (judgments.groupBy("query_text", "doc_text")
-             .agg(F.min("first_row").alias("pair_first")))
-    ids = dense_index(pairs.select("pair_first"), ["pair_first"], "pair_id", start=0)
-    pairs = pairs.join(ids, "pair_first").withColumn("_rf_h", _text_key("query_text", "doc_text"))
-    keyed = judgments.withColumn("_rf_h", _text_key("query_text", "doc_text"))
-    return (keyed.join(pairs, ["_rf_h", "query_text", "doc_text"])
-            .drop("_rf_h", "pair_first"))
+def keyed_judgments(rows: DataFrame) -> DataFrame:
+    """Collapsed judgments with a row key ``_rf_jid`` and hashed pair and query keys.
+
+    Written to the shared checkpoint folder, so the row key is stable and
+    the later steps read the collapse instead of recomputing it.
+    """
+    collapsed = collapse_votes(rows)
+    keyed = collapsed.select("*", F.monotonically_increasing_id().alias("_rf_jid"),
+                             *_key_pair("_rf_pk", "query_text", "doc_text"),
+                             *_key_pair("_rf_gk", "rater", "query_text"))
+    return materialize(keyed, "collapsed-votes")
+
+
+def number_pairs(slim: DataFrame) -> DataFrame:
+    """Add ``pair_id``: pairs numbered 0, 1, ... by their smallest row_id (numeric keys only)."""
+    pairs = slim.groupBy("_rf_pk1", "_rf_pk2").agg(F.min("first_row").alias("_rf_pf"))
+    ids = dense_index(pairs, ["_rf_pf"], "pair_id", start=0).drop("_rf_pf")
+    return slim.join(ids, ["_rf_pk1", "_rf_pk2"])
+
 
+def number_queries(slim: DataFrame) -> DataFrame:
+    """Add ``qid``: (rater, query_text) groups numbered 1, 2, ... by smallest pair_id, then rater.
 
-def assign_query_ids(judgments: DataFrame) -> DataFrame:
-    """Add ``qid``: (rater, query_text) groups numbered 1, 2, ... by smallest pair_id, then rater."""
-    groups = (judgments.groupBy("rater", "query_text")
-              .agg(F.min("pair_id").alias("group_first")))
-    # (group_first, rater) is unique per group: one rater's groups own disjoint pairs.
-    ids = dense_index(groups.select("group_first", "rater"), ["group_first", "rater"], "qid", start=1)
-    groups = groups.join(ids, ["group_first", "rater"]).withColumn("_rf_h", _text_key("rater", "query_text"))
-    keyed = judgments.withColumn("_rf_h", _text_key("rater", "query_text"))
-    return (keyed.join(groups, ["_rf_h", "rater", "query_text"])
-            .drop("_rf_h", "group_first"))
+    (smallest pair_id, rater) is unique per group: one rater's groups own
+    disjoint pairs.
+    """
+    groups = slim.groupBy("_rf_gk1", "_rf_gk2", "rater").agg(F.min("pair_id").alias("_rf_gf"))
+    ids = dense_index(groups, ["_rf_gf", "rater"], "qid", start=1).drop("_rf_gf")
+    return slim.join(ids, ["_rf_gk1", "_rf_gk2", "rater"])
 
 
 def rank_by_votes(judgments: DataFrame, size_name: str | None = None) -> DataFrame:
@@ -112,11 +123,21 @@ def rank_by_similarity(judgments: DataFrame, tie_break: str = "pair_id",
                        [F.col("similarity").desc_nulls_last(), F.col(tie_break).asc()], name)
 
 
-def build_judgments(feedback: DataFrame, size_name: str | None = None) -> DataFrame:
-    """The judgments table, one row per (qid, pair_id), columns ``JUDGMENT_COLUMNS``."""
-    collapsed = collapse_votes(judged_rows(feedback))
-    with_pairs = assign_pair_ids(collapsed)
-    with_queries = assign_query_ids(with_pairs)
-    ranked = rank_by_votes(with_queries, size_name=size_name)
-    cols = JUDGMENT_COLUMNS + ([size_name] if size_name else [])
-    return ranked.select(*cols)
+def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bool = True) -> DataFrame:
+    """The judgments table, one row per (qid, pair_id), columns ``JUDGMENT_COLUMNS``.
+
+    Ids and ranks are computed on a slim numeric table; the texts (rater,
+    query_text, doc_text) are joined back once at the end, and left out
+    when ``texts`` is false.
+    """
+    keyed = keyed_judgments(judged_rows(feedback))
+    slim = keyed.select("_rf_jid", "_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2", "rater", "first_row",
+                        "vote_sum", "doc_id", "similarity")
+    numbered = materialize(number_queries(number_pairs(slim)).drop("_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2"),
+                           "numbered-judgments")
+    ranked = rank_by_votes(numbered, size_name=size_name)
+    extra = [size_name] if size_name else []
+    if not texts:
+        return ranked.select("qid", "pair_id", "rater", "doc_id", "similarity", "vote_sum", "true_rank", *extra)
+    text_side = keyed.select("_rf_jid", "query_text", "doc_text")
+    return ranked.join(text_side, "_rf_jid").select(*JUDGMENT_COLUMNS, *extra)

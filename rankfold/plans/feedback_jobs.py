@@ -65,7 +65,7 @@ def baseline_ndcg_report(spark: SparkSession, data_dir: str) -> DataFrame:
     project's NDCG then scores the baseline.  Columns: qid, n_docs,
     ndcg_baseline.
     """
-    judgments = build_judgments(load_feedback(spark, data_dir), size_name="n_docs")
+    judgments = build_judgments(load_feedback(spark, data_dir), size_name="n_docs", texts=False)
     ranked = rank_by_similarity(judgments)
     return rank_ndcg(ranked, "baseline_rank", "ndcg_baseline")
 
@@ -87,7 +87,7 @@ def exclude_queries(judgments: DataFrame, qids: DataFrame) -> DataFrame:
 
 def query_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total vote per qid, numbered by total ascending, then qid (bar chart data)."""
-    totals = (build_judgments(load_feedback(spark, data_dir))
+    totals = (build_judgments(load_feedback(spark, data_dir), texts=False)
               .groupBy("qid").agg(F.sum("vote_sum").cast("bigint").alias("vote_total")))
     return dense_index(totals, ["vote_total", "qid"], "order_no", start=1) \
         .select("qid", "vote_total", "order_no")

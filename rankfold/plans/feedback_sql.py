@@ -90,7 +90,3 @@ SELECT qid AS QID, query_text AS TEXTO_COMPARACION, doc_text AS D_EVENTO,
        CAST(true_rank AS DOUBLE) AS RANK
 FROM ({JUDGMENTS_SQL})
 """
-
-EXCLUDE_QUERIES_SQL = f"""
-SELECT qid, pair_id, vote_sum, true_rank FROM ({JUDGMENTS_SQL}) WHERE qid % 7 <> 0
-"""

@@ -116,3 +116,15 @@ def test_word_vector_vocab_export(spark, folder):
     wv = brute.table(folder, "word_vectors")
     got = sorted((r.line_no, r.token) for r in cj.word_vector_vocab_export(spark, folder).collect())
     assert got == sorted(zip(wv["word_index"].astype(int), wv["token"]))
+
+
+@pytest.mark.parametrize("job,query", [
+    ("word_vector_vocab_export", "WORD_VECTOR_VOCAB_EXPORT_SQL"),
+    ("stopword_list", "STOPWORD_LIST_SQL"),
+    ("whitespace_tokens", "WHITESPACE_TOKENS_SQL"),
+    ("regex_tokens", "REGEX_TOKENS_SQL"),
+])
+def test_against_reference_sql(spark, folder, job, query):
+    from rankfold.plans import corpus_sql
+    from tests.oracle import assert_same_rows
+    assert_same_rows(getattr(cj, job)(spark, folder), folder, getattr(corpus_sql, query))

@@ -85,3 +85,13 @@ def test_token_id_lookup_and_mean_embedding(spark, folder):
             np.testing.assert_allclose(emb[int(i)], table.mean(axis=0), atol=1e-12)
         else:
             np.testing.assert_allclose(emb[int(i)], np.zeros(20))
+
+
+@pytest.mark.parametrize("job,query", [
+    ("token_id_lookup", "TOKEN_ID_LOOKUP_SQL"),
+    ("mean_token_embedding", "MEAN_TOKEN_EMBEDDING_SQL"),
+])
+def test_against_reference_sql(spark, folder, job, query):
+    from rankfold.plans import text_sql
+    from tests.oracle import assert_same_rows
+    assert_same_rows(getattr(tj, job)(spark, folder), folder, getattr(text_sql, query))
