@@ -51,15 +51,14 @@ def numbered_texts(texts: DataFrame, name: str = "texts") -> DataFrame:
     return materialize(numbered, name)
 
 
-def text_vectors(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """One row per distinct text: text, vector (mean of known word vectors), n_known.
+def vectors_by_id(numbered: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """(text_id, vector, n_known) for numbered texts (text_id, text).
 
     Tokens follow the corpus word rule, are lower-cased and must equal a
     model token exactly; every occurrence counts.  A text with no known
     token gets a zero vector.
     """
     width = vector_width(word_vectors)
-    numbered = numbered_texts(texts)
     tokens = numbered.select("text_id", F.explode(tx.word_tokens(F.col("text"))).alias("token"))
     known = tokens.join(_vocab_side(word_vectors), F.lower("token") == F.col("_rf_tok"))
     sums = (known.groupBy("text_id")
@@ -68,12 +67,19 @@ def text_vectors(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
     means = sums.select("text_id", "n_known",
                         F.transform(vector_to_array("_rf_sum"),
                                     lambda x: x / F.col("n_known")).alias("vector"))
-    return (numbered.join(means, "text_id", "left")
-            .select("text",
+    return (numbered.select("text_id").join(means, "text_id", "left")
+            .select("text_id",
                     F.coalesce("vector", vx.zeros(width)).alias("vector"),
                     F.coalesce("n_known", F.lit(0)).alias("n_known")))
 
 
+def text_vectors(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """One row per distinct text: text, vector (mean of known word vectors), n_known."""
+    numbered = numbered_texts(texts)
+    return (numbered.join(vectors_by_id(numbered, word_vectors), "text_id")
+            .select("text", "vector", "n_known"))
+
+
 def feedback_texts(feedback: DataFrame) -> DataFrame:
     """Query and document texts of a feedback log, one column ``text``."""
     return (feedback.select(F.col("query_text").alias("text"))
