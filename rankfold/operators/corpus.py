@@ -9,11 +9,15 @@ from pyspark.sql import types as T
 from rankfold.functions import text as tx
 from rankfold.operators.ids import dense_index
 
-BROADCAST_ROWS = 2_000_000  # largest side broadcast after a row count
+BROADCAST_ROWS = 1_000_000  # largest side of short rows (tokens, ids) broadcast after a row count
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows."""
+    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
+
+    Meant for sides of short rows (a token and an id or two); wider rows
+    need a bound on their values instead.
+    """
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

@@ -21,7 +21,7 @@ from rankfold.functions import text as tx
 from rankfold.functions import vectors as vx
 from rankfold.operators.ids import dense_index, materialize
 
-BROADCAST_VOCAB_ROWS = 500_000  # largest word-vector table joined by broadcast
+MAX_BROADCAST_VALUES = 20_000_000  # tokens x width of the largest word-vector table sent to every task
 
 
 def vector_width(word_vectors: DataFrame) -> int:
@@ -32,10 +32,14 @@ def vector_width(word_vectors: DataFrame) -> int:
     return int(row["n"])
 
 
-def _vocab_side(word_vectors: DataFrame) -> DataFrame:
-    side = word_vectors.select(F.col("token").alias("_rf_tok"),
-                               F.col("vector").cast("array<double>").alias("_rf_vec"))
-    if word_vectors.count() <= BROADCAST_VOCAB_ROWS:
+def vocab_side(word_vectors: DataFrame, token: str = "_rf_tok", vector: str = "_rf_vec") -> DataFrame:
+    """(token, vector as doubles), hinted for broadcast only when its size is checked to be small.
+
+    The size is counted as tokens times vector width (about 160 MB at the
+    bound); a larger model is joined by a shuffle on the token instead.
+    """
+    side = word_vectors.select(F.col("token").alias(token), F.col("vector").cast("array<double>").alias(vector))
+    if word_vectors.count() * vector_width(word_vectors) <= MAX_BROADCAST_VALUES:
         return F.broadcast(side)
     return side
 
@@ -60,7 +64,7 @@ def vectors_by_id(numbered: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """
     width = vector_width(word_vectors)
     tokens = numbered.select("text_id", F.explode(tx.word_tokens(F.col("text"))).alias("token"))
-    known = tokens.join(_vocab_side(word_vectors), F.lower("token") == F.col("_rf_tok"))
+    known = tokens.join(vocab_side(word_vectors), F.lower("token") == F.col("_rf_tok"))
     sums = (known.groupBy("text_id")
             .agg(Summarizer.sum(array_to_vector("_rf_vec")).alias("_rf_sum"),
                  F.count(F.lit(1)).cast("int").alias("n_known")))
