@@ -26,13 +26,13 @@ def validate_feedback(spark: SparkSession, log_path: str, valid_path: str,
 
     A row is invalid when rater, query text or document text is missing; every
     other row (null or zero votes, missing times, late or re-delivered rows)
-    is valid and kept unchanged.  Both tables are overwritten, so running the
-    job twice gives the same two tables.  Returns the valid table.
+    is valid and kept unchanged.  Both tables are new folders (an existing
+    folder is an error, never replaced).  Returns the valid table.
     """
     log = spark.read.schema(FEEDBACK_SCHEMA).parquet(log_path)
     ok = has_judgment_keys(log)
-    log.filter(ok).write.mode("overwrite").parquet(valid_path)
-    log.filter(~ok).write.mode("overwrite").parquet(quarantine_path)
+    log.filter(ok).write.parquet(valid_path)
+    log.filter(~ok).write.parquet(quarantine_path)
     return spark.read.schema(FEEDBACK_SCHEMA).parquet(valid_path)
 
 
@@ -48,7 +48,7 @@ def write_judgments(spark: SparkSession, data_dir: str, out_path: str | None = N
     """Build the judgments table, write it as Parquet and return it read back."""
     out_path = out_path or scratch_path(spark, "judgments")
     build_judgments(load_feedback(spark, data_dir), size_name=size_name) \
-        .write.mode("overwrite").parquet(out_path)
+        .write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
