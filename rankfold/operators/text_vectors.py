@@ -64,9 +64,12 @@ def vectors_by_id(numbered: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """
     width = vector_width(word_vectors)
     tokens = numbered.select("text_id", F.explode(tx.word_tokens(F.col("text"))).alias("token"))
-    known = tokens.join(vocab_side(word_vectors), F.lower("token") == F.col("_rf_tok"))
+    # Vectors are converted once per vocabulary entry, not once per token occurrence.
+    side = vocab_side(word_vectors)
+    side = side.select("_rf_tok", array_to_vector("_rf_vec").alias("_rf_vec"))
+    known = tokens.join(side, F.lower("token") == F.col("_rf_tok"))
     sums = (known.groupBy("text_id")
-            .agg(Summarizer.sum(array_to_vector("_rf_vec")).alias("_rf_sum"),
+            .agg(Summarizer.sum(F.col("_rf_vec")).alias("_rf_sum"),
                  F.count(F.lit(1)).cast("int").alias("n_known")))
     means = sums.select("text_id", "n_known",
                         F.transform(vector_to_array("_rf_sum"),
