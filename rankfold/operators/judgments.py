@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.operators.ids import dense_index, materialize, rank_within
+from rankfold.operators.splits import split_column
 
 JUDGMENT_COLUMNS = ["qid", "pair_id", "rater", "query_text", "doc_text", "doc_id",
                     "similarity", "vote_sum", "true_rank"]
@@ -123,20 +124,23 @@ def rank_by_similarity(judgments: DataFrame, tie_break: str = "pair_id",
                        [F.col("similarity").desc_nulls_last(), F.col(tie_break).asc()], name)
 
 
-def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bool = True) -> DataFrame:
+def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bool = True,
+                    with_split: bool = False) -> DataFrame:
     """The judgments table, one row per (qid, pair_id), columns ``JUDGMENT_COLUMNS``.
 
-    Ids and ranks are computed on a slim numeric table; the texts (rater,
-    query_text, doc_text) are joined back once at the end, and left out
-    when ``texts`` is false.
+    Ids and ranks are computed on a slim numeric table; the texts (query_text,
+    doc_text) are joined back once at the end, and left out when ``texts``
+    is false.  ``with_split`` adds the query's ``split``, hashed from rater
+    and query text before the texts are dropped.
     """
     keyed = keyed_judgments(judged_rows(feedback))
     slim = keyed.select("_rf_jid", "_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2", "rater", "first_row",
-                        "vote_sum", "doc_id", "similarity")
+                        "vote_sum", "doc_id", "similarity",
+                        split_column(["rater", "query_text"]).alias("split"))
     numbered = materialize(number_queries(number_pairs(slim)).drop("_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2"),
                            "numbered-judgments")
     ranked = rank_by_votes(numbered, size_name=size_name)
-    extra = [size_name] if size_name else []
+    extra = ([size_name] if size_name else []) + (["split"] if with_split else [])
     if not texts:
         return ranked.select("qid", "pair_id", "rater", "doc_id", "similarity", "vote_sum", "true_rank", *extra)
     text_side = keyed.select("_rf_jid", "query_text", "doc_text")

@@ -100,14 +100,13 @@ def with_split(judgments: DataFrame) -> DataFrame:
 
 def query_split_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per qid with the query's split, stable as the log grows."""
-    judgments = build_judgments(load_feedback(spark, data_dir))
-    return with_split(judgments.select("qid", "rater", "query_text").dropDuplicates(["qid"])) \
-        .select("qid", "split")
+    judgments = build_judgments(load_feedback(spark, data_dir), texts=False, with_split=True)
+    return judgments.select("qid", "split").dropDuplicates(["qid"])
 
 
 def query_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per qid: judged documents, their total vote and the query's split."""
-    judgments = with_split(build_judgments(load_feedback(spark, data_dir)))
+    judgments = build_judgments(load_feedback(spark, data_dir), texts=False, with_split=True)
     return (judgments.groupBy("qid")
             .agg(F.count(F.lit(1)).alias("n_docs"),
                  F.sum("vote_sum").cast("bigint").alias("vote_total"),
@@ -116,17 +115,17 @@ def query_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judgments per split, largest first."""
-    judgments = with_split(build_judgments(load_feedback(spark, data_dir)))
+    judgments = build_judgments(load_feedback(spark, data_dir), texts=False, with_split=True)
     return (judgments.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
             .orderBy(F.col("n_rows").desc(), "split"))
 
 
 def mean_ndcg_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean baseline NDCG per split, as a percentage rounded half-even to 0.1."""
-    judgments = build_judgments(load_feedback(spark, data_dir), size_name="n_docs")
+    judgments = build_judgments(load_feedback(spark, data_dir), size_name="n_docs", texts=False, with_split=True)
     per_query = rank_ndcg(rank_by_similarity(judgments), "baseline_rank", "ndcg_baseline")
-    splits = with_split(judgments.select("qid", "rater", "query_text").dropDuplicates(["qid"]))
-    return (per_query.join(splits.select("qid", "split"), "qid")
+    splits = judgments.select("qid", "split").dropDuplicates(["qid"])
+    return (per_query.join(splits, "qid")
             .groupBy("split")
             .agg(F.count(F.lit(1)).alias("n_queries"),
                  F.bround(F.avg("ndcg_baseline") * 100, 1).alias("mean_ndcg")))
