@@ -77,8 +77,10 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "row", record_id.alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.sha2(text, 256).alias("text_sha256"))
     chained = rows.join(repeated, "key", "left_semi").withColumn("text", text)
-    classes = (chained.groupBy("key", "text").agg(F.max(record_id).alias("keep_id"), F.count("*").alias("group_size"))
-               .withColumn("text_sha256", F.sha2("text", 256)))
+    # Written, so that the join below deals both sides anew and can split a text with very many copies over tasks.
+    classes = written(
+        chained.groupBy("key", "text").agg(F.max(record_id).alias("keep_id"), F.count("*").alias("group_size"))
+        .withColumn("text_sha256", F.sha2("text", 256)), "repeated-texts")
     copies = chained.join(classes, ["key", "text"]).select("row", "keep_id", "group_size", "text_sha256")
     return alone.unionByName(copies).select("row.*", F.struct(
         "keep_id", "group_size", record_id.eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
