@@ -1,7 +1,7 @@
 """Language identification of whole texts and of the spans inside mixed ones.
 
-Every word is scored for every language by the log-probability of its features:
-the word itself, its first and last three letters and its letter triples.  The
+Every word is scored for every language by the log-probability of its letter
+triples, with marks for its beginning and end.  The
 script of a word narrows the languages it may belong to.  A Viterbi pass with a
 penalty for switching then labels the words of a text, so that a foreign word
 or name does not break a span but a foreign sentence does.
@@ -10,7 +10,6 @@ or name does not break a span but a foreign sentence does.
 from __future__ import annotations
 
 import re
-import zlib
 from bisect import bisect_right
 from collections import Counter
 
@@ -34,7 +33,7 @@ RANGE_STARTS = [start for start, _ in SCRIPT_RANGES]
 SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
 SCRIPT_OF_RANGE = [SCRIPTS.index(name) for _, name in SCRIPT_RANGES]
 
-#: Features are counted in this many cells, which bounds the model whatever the input.
+#: Triples are counted in this many cells, which bounds the model whatever the input.
 CELLS = 1 << 16
 
 #: Labelled texts the model is fitted on, on average; more only sharpen the counts of rare features.
@@ -56,11 +55,13 @@ def script(word: str) -> int:
     return SCRIPT_OF_RANGE[bisect_right(RANGE_STARTS, ord(word[0])) - 1]
 
 
-def features(word: str) -> list[int]:
-    """Cells of a lower-case word's features."""
-    edged = f"<{word}>"
-    parts = {edged, edged[:4], edged[-4:], *(edged[k:k + 3] for k in range(len(edged) - 2))}
-    return [zlib.crc32(part.encode("utf-8", "surrogatepass")) % CELLS for part in parts]
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of the letter triples of ``words``, one word after the other, and where those of each word begin."""
+    letters = np.frombuffer("".join(f"<{word.lower()}>" for word in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    cells = (letters[:-2] * np.uint32(0x9E3779B1) + letters[1:-1] * np.uint32(0x85EBCA6B) + letters[2:] * np.uint32(0xC2B2AE35))
+    inside = (letters[:-2] != ord(">")) & (letters[1:-1] != ord(">"))
+    first = np.cumsum(inside)[letters[:-2] == ord("<")] - 1
+    return (cells >> np.uint32(16))[inside], first
 
 
 class LanguageModel:
@@ -70,39 +71,52 @@ class LanguageModel:
         self.languages = languages
         self.weights = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * CELLS)).astype(np.float32)
         self.allowed = script_counts >= SCRIPT_SHARE * np.maximum(1, script_counts.sum(0))
-        self.known: dict[str, int] = {}
-        self.scores: list[np.ndarray] = []
-
-    def __getstate__(self):
-        return self.__dict__ | {"known": {}, "scores": []}
+        self.forget()
 
-    def score(self, word: str) -> np.ndarray:
-        """One score for each language, the best of them zero; all zero if no learned language uses the word's script."""
-        allowed = self.allowed[script(word)]
-        if not allowed.any():
-            return np.zeros(len(self.languages), np.float32)
-        found = self.weights[features(word)].mean(0) * min(4, len(word))
-        found = np.where(allowed, found, found.min() - SWITCH_PENALTY)
-        return found - found.max()
-
-    def label(self, text: str | None) -> tuple[str, float, list[tuple[int, int, str]]]:
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.scores = np.empty((0, len(self.languages)), np.float32)
+
+    def learn(self, words: set[str]) -> None:
+        """Scores new ``words``: for each language the mean over triples, weighted up to four of them; the best is zero.
+
+        A language that does not use a word's script falls behind by a switch; if none does, all score zero.
+        """
+        words = list(words - self.known.keys())
+        if not words:
+            return
+        cells, first = features(words)
+        sizes = np.diff(np.r_[first, len(cells)])[:, None]
+        scores = np.add.reduceat(self.weights[cells], first) / sizes * np.minimum(4, sizes)
+        allowed = self.allowed[[script(word) for word in words]]
+        scores = np.where(allowed, scores, scores.min(1, keepdims=True) - SWITCH_PENALTY)
+        scores = np.where(allowed.any(1, keepdims=True), scores - scores.max(1, keepdims=True), 0)
+        size = len(self.known)
+        if size + len(words) > len(self.scores):
+            self.scores = np.concatenate([self.scores[:size], np.empty((size + 2 * len(words), scores.shape[1]), np.float32)])
+        self.scores[size:size + len(words)] = scores
+        self.known.update(zip(words, range(size, size + len(words))))
+
+    def label_all(self, texts: list[str | None]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
+        """``label`` for many texts; words are scored once for some texts at a time."""
+        found = []
+        for start in range(0, len(texts), 256):
+            part = texts[start:start + 256]
+            words = [WORD.findall(text) if text else [] for text in part]
+            if self.languages:
+                if len(self.known) > KNOWN_WORDS:
+                    self.forget()
+                self.learn(set().union(*words))
+            found += map(self.label, part, words)
+        return found
+
+    def label(self, text: str | None, words: list[str]) -> tuple[str, float, list[tuple[int, int, str]]]:
         """The main language, the share of letters in it, and the spans (start, end, language) of ``text``."""
-        words = WORD.findall(text or "")
         if not self.languages or not any(map(str.isalpha, words)):
             return UNDETERMINED, 0.0, []
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.scores = {}, []
-        known = self.known
-        rows = []
-        for word in words:
-            at = known.get(word)
-            if at is None:
-                at = known[word] = len(self.scores)
-                self.scores.append(self.score(word.lower()))
-            rows.append(at)
-        scores = np.array([self.scores[at] for at in rows], np.float64)
+        scores = self.scores[list(map(self.known.__getitem__, words))]
         labels = switching_path(scores, SWITCH_PENALTY)
-        if labels[0] == labels[-1] and (labels == labels[0]).all():
+        if (labels == labels[0]).all():
             return self.languages[labels[0]], 1.0, [(0, len(text), self.languages[labels[0]])]
         letters = np.bincount(labels, weights=[len(w) for w in words], minlength=len(self.languages))
         best = int(letters.argmax())
@@ -116,7 +130,7 @@ class LanguageModel:
 def switching_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The labels (columns) with the highest sum of ``scores`` less ``penalty`` for each change of label."""
     best = int(scores.sum(0).argmax())
-    gains = np.cumsum(scores - scores[:, [best]], axis=0)
+    gains = np.cumsum(scores - scores[:, [best]], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(gains, axis=0), 0)
     if (gains - lowest).max() <= penalty / 2:  # no span in another label gains enough to pay for a switch
         return np.full(len(scores), best)
@@ -149,16 +163,18 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(part * (1 << 20)))
 
     def count(batches):
-        cells, memory = {}, {}
+        words: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                own = cells.setdefault(lang, np.zeros(CELLS + len(SCRIPTS)))
-                for word, n in Counter(WORD.findall(text.as_py().lower())).items():
-                    if (at := memory.get(word)) is None:
-                        at = [*features(word), CELLS + script(word)]
-                        if len(memory) < KNOWN_WORDS:
-                            memory[word] = at
-                    own[at] += n
+                words.setdefault(lang, Counter()).update(WORD.findall(text.as_py()))
+        cells = {}
+        for lang, counts in words.items():
+            if counts:
+                at, first = features(list(counts))
+                times = np.fromiter(counts.values(), float, len(counts))
+                scripts = np.bincount([script(word) for word in counts], times, len(SCRIPTS))
+                times = np.repeat(times, np.diff(np.r_[first, len(at)]))
+                cells[lang] = np.concatenate([np.bincount(at, times, CELLS), scripts])
         for lang, own in cells.items():
             at = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at.astype(np.int32)),
@@ -180,6 +196,6 @@ def language_column(model: LanguageModel, text: Column) -> Column:
     """
     @F.pandas_udf("language string, share double, spans array<struct<start: int, end: int, language: string>>")
     def label(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.label(text) for text in texts], columns=["language", "share", "spans"])
+        return pd.DataFrame(model.label_all(texts.tolist()), columns=["language", "share", "spans"])
 
     return label(text)
