@@ -33,7 +33,7 @@ TAGGED = "tagged"
 TOKEN = re.compile(r"[\w+/.\-]+={0,2}")
 
 #: Documents the field is trained on, on average; each gives at most two stretches of so many tokens.
-TRAINING_TEXTS = 20_000
+TRAINING_TEXTS = 5_000
 STRETCH = 13
 TRAINING_STEPS = 80
 
@@ -72,11 +72,16 @@ def shape_cells(token: str) -> list[int]:
     length = bucket(len(token), 6, 12, 18, 28, 36)
     changes = bucket(sum(a != b for a, b in zip(kinds, kinds[1:])), 1, 3, 6, 10)
     digits = bucket(kinds.count("d") / len(kinds), 0.01, 0.2, 0.6, 1)
-    variety = bucket(len(set(token[:200])) / len(kinds), 0.4, 0.7)
+    variety = 3 if plain(token) else bucket(len(set(token[:200])) / len(kinds), 0.4, 0.7)
     present = sum(1 << k for k, kind in enumerate("duls") if kind in kinds)
     return [length, 8 + present, 24 + changes, 32 + digits, 40 + variety, 48 + 8 * length + changes, 104 + 8 * length + digits]
 
 
+def plain(token: str) -> bool:
+    """Whether a token is a word in small letters, with a capital at most in front; equally long ones look the same."""
+    return token.isalpha() and (token.islower() or token[1:].islower())
+
+
 def word_cell(token: str) -> int:
     """The cell of a word as a neighbour; long tokens share one, and so do numbers."""
     word = token.strip("=.-_/+").lower()
@@ -97,30 +102,36 @@ class SecretField:
         gain = [moves[a, x] + moves[x, b] - moves[a, OUTSIDE] - moves[OUTSIDE, b]
                 for a in range(3) for x in (BEGIN, INSIDE) for b in range(3)]
         self.most_gain = max(gain)
-        self.known: dict[str, int] = {}
-        self.rows: list[np.ndarray] = []
+        self.forget()
 
-    def __getstate__(self):
-        return self.__dict__ | {"known": {}, "rows": []}
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.looks: dict[object, int] = {}
+        self.own = np.empty((0, 3))
+
+    def look(self, token: str) -> int:
+        """The row of ``own`` with the scores of a token's shape."""
+        key = (token[0].isupper(), len(token)) if plain(token) else token
+        row = self.looks.get(key)
+        if row is None:
+            row = self.looks[key] = len(self.looks)
+            if row >= len(self.own):
+                self.own = np.concatenate([self.own, np.empty((1000 + row, 3))])
+            self.own[row] = self.shapes[shape_cells(token)].sum(0) + [100.0 * (len(token) < LEAST_TAGGED), 0, 0]
+        return row
 
     def scores(self, tokens: list[str], text: str) -> np.ndarray:
         """A score for each token and tag."""
         if len(self.known) > KNOWN_TOKENS:
-            self.known, self.rows = {}, []
-        known, at = self.known, []
-        for token in tokens:
-            row = known.get(token)
-            if row is None:
-                row = known[token] = len(self.rows)
-                word, own = word_cell(token), self.shapes[shape_cells(token)].sum(0)
-                if len(token) < LEAST_TAGGED:
-                    own = own + [100.0, 0.0, 0.0]
-                self.rows.append(np.concatenate([own, self.before[word], self.after[word]]))
-            at.append(row)
-        parts = np.array([self.rows[row] for row in at])
-        scores = parts[:, :3] + self.files[file_cell(text)]
-        scores[1:] += parts[:-1, 3:6]
-        scores[:-1] += parts[1:, 6:]
+            self.forget()
+        known = self.known
+        for token in set(tokens).difference(known):
+            known[token] = self.look(token) * WORDS + word_cell(token)
+        at = np.array(list(map(known.__getitem__, tokens)))
+        words = at % WORDS
+        scores = self.own[at // WORDS] + self.files[file_cell(text)]
+        scores[1:] += self.before[words[:-1]]
+        scores[:-1] += self.after[words[1:]]
         return scores
 
     def tags(self, scores: np.ndarray) -> np.ndarray:
