@@ -19,6 +19,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ FREQUENT = 500_000
 CODE_BITS = 40
 STEPS = 2048
 
+#: What is added up for each text.
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
+
 #: The end of a text as a token, and the place before its first word.
 END, START = np.uint64(1), np.uint64(2)
 
@@ -121,11 +125,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def packed_tokens(docs: DataFrame, shares: int, frequent: np.ndarray) -> DataFrame:
     """Tokens dealt by word into ``share``s, as one row of flat buffers for each share and batch of texts."""
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"share int, ids array<{kind}>, trains binary, words binary, runs binary, before binary, places binary"
+    schema = f"share int, batch long, ids array<{kind}>, trains binary, words binary, runs binary, before binary, places binary"
 
     def pack(batches):
+        number = TaskContext.get().partitionId() << 32
         for whole in batches:
             for start in range(0, whole.num_rows, 1 << 16):
+                number += 1
                 batch = whole.slice(start, 1 << 16)
                 codes = [word_codes(text.as_py()) for text in batch.column(1)]
                 words = np.concatenate(codes)
@@ -150,7 +156,7 @@ def packed_tokens(docs: DataFrame, shares: int, frequent: np.ndarray) -> DataFra
                         "places": local.astype(np.uint16).tobytes()})
                 for row in rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["share"]], pa.int32()),
+                        [pa.array([row["share"]], pa.int32()), pa.array([number]),
                          pa.ListArray.from_arrays(pa.array([0, len(row["ids"])], pa.int32()), row["ids"]),
                          *(pa.array([row[name]], pa.binary()) for name in ("trains", "words", "runs", "before", "places"))],
                         [field.split()[0] for field in schema.split(", ")])
@@ -191,11 +197,19 @@ def score_share(table: pa.Table, total: int, types: int, texts: int, smoothing:
     scores = trie.pair_scores(parents[key_word], key_before, np.log10(smoothing * alone)[key_word])
     as_context = np.where(words == END, 0.0, np.log10(known + smoothing))
     first = np.log10(texts + smoothing) * (before == START >> np.uint64(64 - CODE_BITS))
-    by_text = [np.bincount(place, values, minlength=len(trained) and int(firsts[-1])) for values in (
+    by_text = [np.bincount(place, values, int(firsts[-1])).astype(float) for values in (
         None, (known > 0)[word], np.log10(known + 1)[word] - math.log10(total + types + 1), scores[at] - as_context[word] - first)]
+    return pa.table([table.column("batch"), table.column("ids"), *(
+        pa.array([sums[a:b].tobytes() for a, b in zip(firsts, firsts[1:])], pa.binary()) for sums in by_text)],
+        ["batch", "ids", *SUMS])
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """Sums by id of what the shares found for one batch of texts."""
     ids = pa.concat_arrays([chunk.flatten() for chunk in table.column("ids").chunks])
-    return pa.table([ids, pa.array(by_text[0].astype(np.int64)), pa.array(by_text[1].astype(np.int64)), *map(pa.array, by_text[2:])],
-                    ["id", "n_tokens", "n_known", "base_score", "score"])
+    sums = [np.frombuffer(b"".join(table.column(name).to_pylist())) for name in SUMS]
+    added = pa.table([ids, *map(pa.array, sums)], ["id", *SUMS]).group_by("id").aggregate([(name, "sum") for name in SUMS])
+    return added.select(["id", *(f"{name}_sum" for name in SUMS)]).rename_columns(["id", *SUMS])
 
 
 def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_column: str = "text",
@@ -222,7 +236,9 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
 
     kind = texts.schema["id"].dataType.simpleString()
     parts = packed_tokens(texts, shares, np.fromiter(frequent, np.uint64, len(frequent))).groupBy("share").applyInArrow(
-        score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
-    return parts.groupBy("id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]).select(
+        score, f"batch long, ids array<{kind}>, " + ", ".join(f"{name} binary" for name in SUMS))
+    sums = parts.groupBy("batch").applyInArrow(add_up, f"id {kind}, " + ", ".join(f"{name} double" for name in SUMS))
+    return sums.groupBy("id").agg(*[F.sum(name).alias(name) for name in SUMS]).withColumns(
+        {name: F.col(name).cast("long") for name in SUMS[:2]}).select(
         F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         "base_score", "score")
