@@ -7,14 +7,14 @@ belong together as long as the smallest hash of the 16-byte strings inside them
 stays the same.  That hash, the stretch's key, depends on what a window holds
 alone, so equal windows always have equal keys:
 
-1. Keys that occur once rule out their stretches.  A bit map of bounded size
+1. Copies of a whole text are repeated as a whole and take no further part.
+2. Keys that occur once rule out their stretches.  A bit map of bounded size
    tells which remain; where it errs, it lets too much pass.
-2. A stretch that occurs as a whole in an earlier document is repeated.
-3. What is left of the distinct stretches is searched window by window.  Each
-   task gets all stretches of its keys and takes them in batches, by id.  A
-   batch is sorted into a suffix array, which is scanned against the arrays of
-   earlier batches; two arrays of about equal size are merged into one, so
-   their number stays logarithmic and every window is merged that often.
+3. Each task gets all stretches of its keys.  Those that an earlier document has
+   as a whole are repeated.  The others are searched window by window, in
+   batches by id: a batch is sorted into a suffix array, which is scanned against
+   the arrays of earlier batches; two arrays of about equal size are merged into
+   one, so their number stays logarithmic and every window is merged that often.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfold.llm.frames import written
+from rankfold.llm.frames import small_side, written
 
 #: Bytes of the strings whose smallest hash is a stretch's key.
 GRAM = 16
@@ -40,6 +42,9 @@ BITS_PER_KEY, MOST_BITS, PAGE_BITS = 12, 1 << 29, 1 << 20
 #: Windows searched in one task, and in the first suffix array of a batch.
 SHARE_WINDOWS, BATCH_WINDOWS = 2_000_000, 1 << 18
 
+#: Stretches a task remembers in order to send each on once; beyond that it starts afresh.
+KNOWN_STRETCHES = 500_000
+
 #: Numbers up to which the places to cut are broadcast.
 BROADCAST_NUMBERS = 8_000_000
 
@@ -123,24 +128,39 @@ def key_map(keys: DataFrame) -> np.ndarray:
 
 
 def candidate_stretches(texts: DataFrame, bits: np.ndarray, window: int) -> DataFrame:
-    """``id``, ``version``, ``start``, ``key`` and ``passage`` of the stretches whose key may be shared."""
+    """``id``, ``version``, ``start``, ``length``, ``key``, ``code`` and ``passage`` of stretches whose key may be shared.
+
+    ``passage`` is null where the same task has met the stretch with a smaller id: such a stretch is surely repeated, and
+    a passage that many documents share is sent on once for each task at most, or little more.
+    """
     kind = texts.schema["id"].dataType.simpleString()
 
     def cut(batches):
+        seen = {}
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
+            ids = batch.column(0).to_pylist()
             for text, start, length, keys in stretches(batch.column(2), window):
                 place = keys % (8 * len(bits))
                 kept = bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
                 text, start, length, keys = text[kept], start[kept], length[kept], keys[kept]
                 passages = [data[a:b].tobytes() for a, b in zip(start.tolist(), (start + length).tolist())]
+                codes = [xxhash.xxh3_64_intdigest(passage) >> 1 for passage in passages]
+                if len(seen) > KNOWN_STRETCHES:
+                    seen = {}
+                for k, (at, *name) in enumerate(zip(text.tolist(), keys.tolist(), codes)):
+                    if (first := seen.get(name := tuple(name))) is not None and first < ids[at]:
+                        passages[k] = None
+                    else:
+                        seen[name] = ids[at]
                 at = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start - offsets[text]), pa.array(keys),
-                     pa.array(passages, pa.binary())], ["id", "version", "start", "key", "passage"])
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start - offsets[text]), pa.array(length),
+                     pa.array(keys), pa.array(codes, pa.int64()), pa.array(passages, pa.binary())],
+                    ["id", "version", "start", "length", "key", "code", "passage"])
 
     return texts.select("id", "version", "text").mapInArrow(
-        cut, f"id {kind}, version long, start long, key long, passage binary")
+        cut, f"id {kind}, version long, start long, length long, key long, code long, passage binary")
 
 
 def earlier_windows(windows: np.ndarray, owners: np.ndarray, batch_windows: int = BATCH_WINDOWS) -> np.ndarray:
@@ -165,17 +185,26 @@ def earlier_windows(windows: np.ndarray, owners: np.ndarray, batch_windows: int
 
 
 def search_share(table: pa.Table, window: int) -> pa.Table:
-    """Start and length, by id, of what is repeated inside the stretches of one share of the keys."""
-    table = table.sort_by([("id", "ascending")])
-    keys, codes = table.column("key").to_numpy(), table.column("code").to_numpy()
-    _, key = np.unique(keys, return_inverse=True)
-    lowest, highest = np.full(len(table), np.iinfo(np.int64).max), np.full(len(table), np.iinfo(np.int64).min)
-    np.minimum.at(lowest, key, codes)
-    np.maximum.at(highest, key, codes)
-    table = table.filter(pa.array(lowest[key] != highest[key]))  # a stretch without a rival has no equal window elsewhere
-    ids = table.column("id").combine_chunks()
-    values = ids.to_numpy(zero_copy_only=False)
-    owner = np.cumsum(np.r_[False, values[1:] != values[:-1]][:len(values)])
+    """Start and length, by id, of what is repeated in the stretches of one share of the keys."""
+    columns = ["id", "version", "start", "length"]
+    sure = table.column("passage").is_null()
+    known, table = table.filter(sure).select(columns), table.filter(pc.invert(sure)).sort_by([("id", "ascending")])
+    ids = table.column("id").combine_chunks().to_numpy(zero_copy_only=False)
+    owner = np.cumsum(np.r_[False, ids[1:] != ids[:-1]][:len(ids)])
+    _, key = np.unique(table.column("key").to_numpy(), return_inverse=True)
+    codes = table.column("code").to_numpy()
+    order = np.lexsort((owner, codes, key))
+    begins = np.r_[True, (np.diff(key[order]) != 0) | (np.diff(codes[order]) != 0)][:len(order)]
+    first = np.empty(len(order), np.int64)
+    first[order] = owner[order][np.flatnonzero(begins)[np.cumsum(begins) - 1]]
+    whole = table.filter(pa.array(first < owner)).select(columns)
+    rivals = np.bincount(key, np.bincount(order, begins, len(order)))  # distinct stretches of each key
+    left = (first == owner) & (rivals[key] > 1)
+    return pa.concat_tables([known, whole, search_windows(table.filter(pa.array(left)), owner[left], window).select(columns)])
+
+
+def search_windows(table: pa.Table, owner: np.ndarray, window: int) -> pa.Table:
+    """What is repeated inside the stretches of ``table``, each of which no smaller ``owner`` has as a whole."""
     passages = table.column("passage").to_pylist()
     lengths = np.fromiter(map(len, passages), np.int64, len(passages))
     begins = np.cumsum(lengths) - lengths
@@ -183,7 +212,7 @@ def search_share(table: pa.Table, window: int) -> pa.Table:
     row = np.repeat(np.arange(len(passages)), counts)
     shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     if not len(row):
-        return table.slice(0, 0).select(["id", "version", "start"]).append_column("length", pa.array([], pa.int64()))
+        return table
     windows = np.ones((len(row), window + 1), np.uint8)  # the last byte keeps trailing zeros
     windows[:, :window] = np.lib.stride_tricks.sliding_window_view(
         np.frombuffer(b"".join(passages), np.uint8), window)[begins[row] + shift]
@@ -191,7 +220,7 @@ def search_share(table: pa.Table, window: int) -> pa.Table:
     first = np.flatnonzero(np.r_[True, (np.diff(found) != 1) | (np.diff(row[found]) != 0)][:len(found)])
     last = np.r_[first[1:], len(found)][:len(first)] - 1
     at = row[found[first]]
-    return pa.table([ids.take(pa.array(at)), table.column("version").take(pa.array(at)),
+    return pa.table([table.column("id").take(pa.array(at)), table.column("version").take(pa.array(at)),
                      pa.array(table.column("start").to_numpy()[at] + shift[found[first]]),
                      pa.array(found[last] - found[first] + window)], ["id", "version", "start", "length"])
 
@@ -199,17 +228,21 @@ def search_share(table: pa.Table, window: int) -> pa.Table:
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """``id``, ``version``, ``start`` and ``length`` of repeated stretches of ``texts``; they may overlap."""
     kind = texts.schema["id"].dataType.simpleString()
-    bits = key_map(written(shared_keys(texts, window), "shared-passage-keys"))
-    found = written(candidate_stretches(texts.where("id is not null"), bits, window).withColumn(
-        "code", F.xxhash64("passage")), "passages")
-    firsts = found.groupBy("key", "code").agg(F.min("id").alias("first"))
-    compared = found.join(firsts, ["key", "code"])
-    whole = compared.where("first < id").select("id", "version", "start", F.length("passage").cast("long").alias("length"))
-    shares = max(1, math.ceil(found.count() * (window - GRAM) / 2 / SHARE_WINDOWS))
-    inside = compared.where("first = id").select("id", "version", "start", "key", "code", "passage").groupBy(
-        F.pmod(F.xxhash64("key"), F.lit(shares))).applyInArrow(
-        lambda table: search_share(table, window), f"id {kind}, version long, start long, length long")
-    return whole.unionByName(inside)
+    names = written(texts.where("id is not null").select(
+        "id", "version", F.xxhash64(F.lit(1), "text").alias("check"), F.octet_length("text").cast("long").alias("length")),
+        "text-names")
+    firsts = names.groupBy("version", "check").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = written(names.join(firsts, ["version", "check"]).where("first < id").select(
+        "id", "version", F.lit(0).cast("long").alias("start"), "length"), "copies")
+    texts = texts.where("id is not null").join(small_side(copies.select("id", "version")), ["id", "version"], "left_anti")
+
+    keys = written(shared_keys(texts, window), "shared-passage-keys")
+    shares = max(1, math.ceil(keys.count() * (window - GRAM) / SHARE_WINDOWS))
+    inside = candidate_stretches(texts, key_map(keys), window)
+    sure = F.col("passage").isNull()
+    inside = inside.groupBy(F.pmod(F.when(sure, F.xxhash64("id", "start")).otherwise(F.xxhash64("key")), F.lit(shares)))
+    return copies.where(F.col("length") >= window).unionByName(inside.applyInArrow(
+        lambda table: search_share(table, window), f"id {kind}, version long, start long, length long"))
 
 
 def cut_out(text: str | None, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
