@@ -45,9 +45,6 @@ SHARE_WINDOWS, BATCH_WINDOWS = 2_000_000, 1 << 18
 #: Stretches a task remembers in order to send each on once; beyond that it starts afresh.
 KNOWN_STRETCHES = 500_000
 
-#: Numbers up to which the places to cut are broadcast.
-BROADCAST_NUMBERS = 8_000_000
-
 MIX, LAST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -276,7 +273,6 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     spans = written(repeated_spans(texts, window).groupBy("id", "version").agg(
         F.collect_set(F.struct("start", "length")).alias("spans")), "repeated-spans")
-    numbers = spans.agg(F.sum(2 + 2 * F.size("spans"))).first()[0] or 0
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -287,6 +283,6 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != result_column]).alias("row"),
                        docs[id_column].alias("id"), F.xxhash64(text).alias("version"))
-    return rows.join(F.broadcast(spans) if numbers <= BROADCAST_NUMBERS else spans, ["id", "version"], "left").select(
+    return rows.join(spans, ["id", "version"], "left").select(
         "row", cut(F.col("row").getField(text_column), F.col("spans")).alias("cut")).select(
         "row.*", F.col("cut").alias(result_column))
