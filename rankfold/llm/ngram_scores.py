@@ -29,7 +29,7 @@ from rankfold.llm.frames import written
 SMOOTHING = 200.0
 
 #: Tokens counted and scored in one task, and occurrences from which a word is spread over several.
-SHARE_TOKENS = 3_000_000
+SHARE_TOKENS = 2_000_000
 FREQUENT = 500_000
 
 #: Bits of a preceding word's number, and steps of a log-probability for each power of ten.
