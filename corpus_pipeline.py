@@ -47,7 +47,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every text, ready for packing into training sequences."""
     codec = document_codec(docs, default_pieces())
-    return docs.select("doc_id", "lang", "source", codec.encode(F.col("text")).alias("piece_ids")).withColumn(
+    return docs.select("doc_id", "lang", "source", codec.encode(F.col("text")).ids.alias("piece_ids")).withColumn(
         "n_pieces", F.size("piece_ids"))
 
 

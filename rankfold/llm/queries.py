@@ -84,9 +84,9 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
     """Piece ids of every document, and whether decoding them gives back its text."""
     docs = documents(spark, folder)
     codec = document_codec(docs, model_file or default_pieces())
-    encoded = docs.select("doc_id", "text", codec.encode(F.col("text")).alias("piece_ids"))
-    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (
-        codec.decode(F.col("piece_ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return docs.select("doc_id", codec.encode(F.col("text")).alias("found")).select(
+        "doc_id", F.size("found.ids").alias("n_pieces"), F.col("found.ids").alias("piece_ids"),
+        F.col("found.exact").alias("round_trip"))
 
 
 def default_pieces() -> str:
