@@ -46,7 +46,7 @@ SCRIPT_SHARE = 0.01
 SWITCH_PENALTY = 12.0
 
 #: Distinct words whose scores a task keeps at hand; beyond that it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
 
 UNDETERMINED = "und"
 
@@ -198,4 +198,5 @@ def language_column(model: LanguageModel, text: Column) -> Column:
     def label(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(model.label_all(texts.tolist()), columns=["language", "share", "spans"])
 
-    return label(text)
+    # Otherwise a filter on the result would label every text once more.
+    return label.asNondeterministic()(text)
