@@ -11,6 +11,9 @@ from rankfold.sources.tables import read_table
 #: Rows of at most three numbers that may be broadcast: about 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 
+#: Texts handed to Python at a time by operators that go through them one by one.
+TEXT_BATCH = 1_000
+
 #: One or more characters other than a space and the controls 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -30,3 +33,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df``, a written table of a few numbers a row, marked for broadcast if its row count allows that."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def set_batch_rows(spark: SparkSession, rows: int) -> None:
+    """Sets how many rows the session hands to Python at a time; fewer of long texts, so that they fit beside the caches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

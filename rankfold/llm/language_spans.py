@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankfold.llm.frames import TEXT_BATCH, set_batch_rows
+
 WORD = re.compile(r"[^\W\d_]+")
 
 #: First code point of each range of letters and the script it belongs to.
@@ -156,6 +158,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
 
     Rows without text or language are passed over.  The model's size depends on the number of languages only.
     """
+    set_batch_rows(labelled.sparkSession, TEXT_BATCH)
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                            F.col(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
     languages = {row.lang: row.n for row in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}

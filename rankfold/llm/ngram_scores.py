@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfold.llm.frames import written
+from rankfold.llm.frames import set_batch_rows, written
 
 #: Weight of a word's own probability against what was seen after a word, in tokens.
 SMOOTHING = 200.0
@@ -32,6 +32,9 @@ SMOOTHING = 200.0
 SHARE_TOKENS = 2_000_000
 FREQUENT = 500_000
 
+#: Texts packed together; more of them share more words.
+PACKED_TEXTS = 10_000
+
 #: Bits of a preceding word's number, and steps of a log-probability for each power of ten.
 CODE_BITS = 40
 STEPS = 2048
@@ -222,6 +225,7 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
     probabilities of the whole text: ``base_score`` under single words with one added to every count, ``score`` under the
     smoothed word pairs.  Texts of rows that repeat an id are added up.  An empty table gives an empty result.
     """
+    set_batch_rows(docs.sparkSession, PACKED_TEXTS)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                         F.coalesce(trains, F.lit(False)).alias("trains"))
     counts = written(word_counts(texts), "word-counts")

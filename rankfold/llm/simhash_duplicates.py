@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.llm.components import smallest_reachable
-from rankfold.llm.frames import small_side, written
+from rankfold.llm.frames import TEXT_BATCH, set_batch_rows, small_side, written
 
 BITS = 64
 SEGMENTS = 16
@@ -62,6 +62,7 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
             values = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["id", "fingerprint"])
 
+    set_batch_rows(docs.sparkSession, TEXT_BATCH)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(add, f"id {texts.schema['id'].dataType.simpleString()}, fingerprint long")
 
@@ -94,8 +95,8 @@ def longer_masks(masks: list[int], max_bits: int) -> list[int]:
     longer = []
     for mask in masks:
         free = [bit for bit in range(BITS) if not mask >> bit & 1]
-        longer += [mask | sum(1 << bit for bit in part) for part in np.array_split(free, max_bits + 1)]
-    return [int(mask) for mask in longer]
+        longer += [mask | sum(1 << int(bit) for bit in part) for part in np.array_split(free, max_bits + 1)]
+    return longer
 
 
 def signed(mask: int) -> int:
