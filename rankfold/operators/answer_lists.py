@@ -108,7 +108,7 @@ def mask_padded_scores(lists: DataFrame, scores: DataFrame, size: int = 50,
     Each list becomes ``size`` slots per model.  A slot's label is the
     relevance, or -1 for padding and null relevance; its score is the
     example's score (null if unscored or padding).  With ``m`` the smallest
-    non-null slot score of the model over the whole table, the masked score
+    non-null score of the model over all examples, also those beyond ``size``, the masked score
     is the score where the label is >= 0 and the score is known, else
     ``m - eps``.
     """
@@ -123,7 +123,7 @@ def mask_padded_scores(lists: DataFrame, scores: DataFrame, size: int = 50,
               .select("list_id", "model", F.col("slot").cast("int").alias("slot"),
                       F.coalesce(F.col("relevance"), F.lit(-1).cast("bigint")).alias("label"),
                       "score"))
-    floor = filled.groupBy("model").agg((F.min("score") - F.lit(eps)).alias("_rf_floor"))
+    floor = current.groupBy("model").agg((F.min("score") - F.lit(eps)).alias("_rf_floor"))
     # One row per model: a small, known-size side.
     return (filled.join(F.broadcast(floor), "model")
             .withColumn("masked_score",

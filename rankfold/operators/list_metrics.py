@@ -101,6 +101,7 @@ def masked_auc(lists: DataFrame, scores: DataFrame) -> DataFrame:
     Ties count one half.  Examples are first counted per (model, score);
     a distributed prefix sum over the score order then gives, for each score,
     the negatives below it, so no model's examples meet in one task.
+    A model without any such example has a null AUC and zero counts.
     """
     rows = (scored_examples(lists, scores, every_model=False)
             .filter(F.col("relevance").isNotNull() & F.col("score").isNotNull()
@@ -115,9 +116,10 @@ def masked_auc(lists: DataFrame, scores: DataFrame) -> DataFrame:
         F.sum("n_pos").alias("p"), F.sum("n_neg").alias("n"),
         F.min("before_n_neg").alias("start"))
     auc = (F.col("s1") - F.col("start") * F.col("p") + 0.5 * F.col("s2")) / (F.col("p") * F.col("n"))
-    return agg.select("model",
-                      F.when((F.col("p") > 0) & (F.col("n") > 0), auc).alias("auc"),
-                      F.col("p").cast("bigint").alias("n_pos"), F.col("n").cast("bigint").alias("n_neg"))
+    models = scores.select("model").filter(F.col("model").isNotNull()).distinct()
+    return models.join(agg, "model", "left").select(
+        "model", F.when((F.col("p") > 0) & (F.col("n") > 0), auc).alias("auc"),
+        F.coalesce("p", F.lit(0)).cast("bigint").alias("n_pos"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_neg"))
 
 
 def ranker_comparison(lists: DataFrame, scores: DataFrame, old: str = "lin-2022.11",

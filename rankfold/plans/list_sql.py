@@ -33,8 +33,8 @@ f AS (
   LEFT JOIN sc ON sc.list_id = slots.list_id AND sc.example_no = slots.slot AND sc.model = slots.model)
 SELECT list_id, model, slot, label, score,
        CASE WHEN label >= 0 AND score IS NOT NULL THEN score
-            ELSE MIN(score) OVER (PARTITION BY model) - 0.00001 END AS masked_score
-FROM f
+            ELSE lowest - 0.00001 END AS masked_score
+FROM f LEFT JOIN (SELECT model, MIN(score) AS lowest FROM sc GROUP BY model) USING (model)
 """
 
 LISTS_SORTED_BY_SCORE_SQL = f"""
@@ -146,8 +146,8 @@ w AS (
 SELECT model,
        CASE WHEN SUM(np) > 0 AND SUM(nn) > 0
             THEN SUM(np * (below + 0.5 * nn)) / (SUM(np) * SUM(nn)) END AS auc,
-       CAST(SUM(np) AS BIGINT) AS n_pos, CAST(SUM(nn) AS BIGINT) AS n_neg
-FROM w GROUP BY model
+       CAST(COALESCE(SUM(np), 0) AS BIGINT) AS n_pos, CAST(COALESCE(SUM(nn), 0) AS BIGINT) AS n_neg
+FROM m LEFT JOIN w USING (model) GROUP BY model
 """
 
 GROUP_LISTS_SQL = """
