@@ -6,7 +6,9 @@ judgments; mixture scores are computed once per distinct vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfold.functions import vectors as vx
@@ -57,6 +59,27 @@ def euclidean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_text_vectors(spark, data_dir).select("pair_id", vx.euclidean("q", "d").alias("distance"))
 
 
+def text_vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mean vector of each query's documents moves from one week of feedback to the next.
+
+    A week (from Monday) counts if one of its documents has a known word; each distinct text weighs the same.  Every
+    counting week but a query's first is compared with the one before, however long ago.
+    """
+    rows = judged_rows(_feedback(spark, data_dir)).filter(F.col("created_at").isNotNull()).select(
+        "rater", "query_text", F.to_date(F.date_trunc("week", "created_at")).alias("week_start"),
+        F.col("doc_text").alias("text")).distinct()
+    vectors = tv.text_vectors(rows.select("text"), _word_vectors(spark, data_dir)).filter(F.col("n_known") > 0)
+    query = ["rater", "query_text"]
+    weeks = (rows.join(vectors, "text").groupBy(*query, "week_start")
+             .agg(vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("vector")))
+    by_week = Window.partitionBy(*query).orderBy("week_start")
+    moved = weeks.select(*query, "week_start", "vector", F.lag("week_start").over(by_week).alias("prev_week_start"),
+                         F.lag("vector").over(by_week).alias("prev_vector")).filter(F.col("prev_week_start").isNotNull())
+    distance = vx.euclidean("vector", "prev_vector")
+    return moved.select(*query, "week_start", "prev_week_start",
+                        F.when(distance < 1e-9, F.lit(0.0)).otherwise(distance).alias("drift"))
+
+
 def manhattan_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manhattan distance between query and document vectors of every judged pair."""
     return pair_text_vectors(spark, data_dir).select("pair_id", vx.manhattan("q", "d").alias("distance"))

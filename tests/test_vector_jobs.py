@@ -1,4 +1,5 @@
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -144,3 +145,22 @@ def test_approx_vector_search_recall(spark, folder):
         found = sum(1 for _, d, c in hits if d in exact_docs or c >= kth - 1e-12)
         recalls.append(found / len(want[q]))
     assert np.mean(recalls) >= 0.9
+
+
+def test_text_vector_drift_equals_plain_means(spark, odd):
+    """Every query and week of the odd rows, with text vectors taken as given."""
+    vectors = {r.text: np.array(r.vector) for r in vj.text_mean_vectors(spark, odd).collect() if r.n_known}
+    texts = {}
+    for r in spark.read.parquet(f"{odd}/search_feedback.parquet").collect():
+        if r.vote != 0 and None not in (r.rater, r.query_text, r.doc_text, r.created_at) and r.doc_text in vectors:
+            day = r.created_at.date()
+            texts.setdefault((r.rater, r.query_text), {}).setdefault(day - timedelta(days=day.weekday()), set()).add(r.doc_text)
+    expected = {}
+    for query, weeks in texts.items():
+        means = {week: np.mean([vectors[t] for t in own], axis=0) for week, own in weeks.items()}
+        for before, week in zip(sorted(means), sorted(means)[1:]):
+            expected[(*query, week)] = (before, np.linalg.norm(means[week] - means[before]))
+    found = {(r.rater, r.query_text, r.week_start): r for r in vj.text_vector_drift(spark, odd).collect()}
+    assert found.keys() == expected.keys() and found
+    for key, (before, drift) in expected.items():
+        assert found[key].prev_week_start == before and abs(found[key].drift - drift) < 1e-8
