@@ -29,7 +29,7 @@ from rankfold.llm.frames import set_batch_rows, written
 SMOOTHING = 200.0
 
 #: Tokens counted and scored in one task, and occurrences from which a word is spread over several.
-SHARE_TOKENS = 2_000_000
+SHARE_TOKENS = 3_000_000
 FREQUENT = 500_000
 
 #: Texts packed together; more of them share more words.
@@ -39,8 +39,8 @@ PACKED_TEXTS = 10_000
 CODE_BITS = 40
 STEPS = 2048
 
-#: What is added up for each text.
-SUMS = ["n_tokens", "n_known", "base_score", "score"]
+#: What is added up for each text, and how it is packed on the way.
+SUMS = {"n_tokens": np.uint32, "n_known": np.uint32, "base_score": np.float64, "score": np.float64}
 
 #: The end of a text as a token, and the place before its first word.
 END, START = np.uint64(1), np.uint64(2)
@@ -200,8 +200,8 @@ def score_share(table: pa.Table, total: int, types: int, texts: int, smoothing:
     scores = trie.pair_scores(parents[key_word], key_before, np.log10(smoothing * alone)[key_word])
     as_context = np.where(words == END, 0.0, np.log10(known + smoothing))
     first = np.log10(texts + smoothing) * (before == START >> np.uint64(64 - CODE_BITS))
-    by_text = [np.bincount(place, values, int(firsts[-1])).astype(float) for values in (
-        None, (known > 0)[word], np.log10(known + 1)[word] - math.log10(total + types + 1), scores[at] - as_context[word] - first)]
+    by_text = [np.bincount(place, values, int(firsts[-1])).astype(kind) for kind, values in zip(SUMS.values(), (
+        None, (known > 0)[word], np.log10(known + 1)[word] - math.log10(total + types + 1), scores[at] - as_context[word] - first))]
     return pa.table([table.column("batch"), table.column("ids"), *(
         pa.array([sums[a:b].tobytes() for a, b in zip(firsts, firsts[1:])], pa.binary()) for sums in by_text)],
         ["batch", "ids", *SUMS])
@@ -210,7 +210,8 @@ def score_share(table: pa.Table, total: int, types: int, texts: int, smoothing:
 def add_up(table: pa.Table) -> pa.Table:
     """Sums by id of what the shares found for one batch of texts."""
     ids = pa.concat_arrays([chunk.flatten() for chunk in table.column("ids").chunks])
-    sums = [np.frombuffer(b"".join(table.column(name).to_pylist())) for name in SUMS]
+    sums = [np.frombuffer(b"".join(table.column(name).to_pylist()), kind).astype(kind if kind is np.float64 else np.int64)
+            for name, kind in SUMS.items()]
     added = pa.table([ids, *map(pa.array, sums)], ["id", *SUMS]).group_by("id").aggregate([(name, "sum") for name in SUMS])
     return added.select(["id", *(f"{name}_sum" for name in SUMS)]).rename_columns(["id", *SUMS])
 
@@ -241,8 +242,7 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
     kind = texts.schema["id"].dataType.simpleString()
     parts = packed_tokens(texts, shares, np.fromiter(frequent, np.uint64, len(frequent))).groupBy("share").applyInArrow(
         score, f"batch long, ids array<{kind}>, " + ", ".join(f"{name} binary" for name in SUMS))
-    sums = parts.groupBy("batch").applyInArrow(add_up, f"id {kind}, " + ", ".join(f"{name} double" for name in SUMS))
-    return sums.groupBy("id").agg(*[F.sum(name).alias(name) for name in SUMS]).withColumns(
-        {name: F.col(name).cast("long") for name in SUMS[:2]}).select(
+    sums = parts.groupBy("batch").applyInArrow(add_up, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return sums.groupBy("id").agg(*[F.sum(name).alias(name) for name in SUMS]).select(
         F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         "base_score", "score")
