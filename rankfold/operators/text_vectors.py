@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.functions import text as tx
@@ -95,24 +95,34 @@ def feedback_texts(feedback: DataFrame) -> DataFrame:
             .unionByName(feedback.select(F.col("doc_text").alias("text"))))
 
 
-def judged_pairs(judged_rows: DataFrame) -> DataFrame:
-    """(pair_id, query_text, doc_text): judged pairs numbered 0.. by smallest row_id."""
-    pairs = (judged_rows.groupBy("query_text", "doc_text")
-             .agg(F.min("row_id").alias("_rf_first")))
-    return dense_index(pairs, ["_rf_first"], "pair_id").select("pair_id", "query_text", "doc_text")
+def text_key(text: Column) -> Column:
+    """128 bits that stand for a text in joins, so that long texts are not shuffled once more."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def attach_vectors(df: DataFrame, vectors: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the vector of the text in ``text_col`` (exact text match).
+def vectors_by_key(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """(key, vector) for the distinct values of column ``text``; ``key`` is their ``text_key``."""
+    numbered = numbered_texts(texts)
+    keys = numbered.select("text_id", text_key(F.col("text")).alias("key"))
+    return keys.join(vectors_by_id(numbered, word_vectors), "text_id").select("key", "vector")
 
-    A plain equi-join: adaptive execution broadcasts the vector side when it is
-    small at run time and splits a skewed text (one very common query) across
-    tasks otherwise.
-    """
-    side = vectors.select(F.col("text").alias("_rf_text"), F.col("vector").alias(out_col))
-    return df.join(side, F.col(text_col) == F.col("_rf_text")).drop("_rf_text")
 
+def judged_pairs(judged_rows: DataFrame) -> DataFrame:
+    """(pair_id, query_key, doc_key): judged pairs numbered 0.. by smallest row_id, with the keys of their texts."""
+    keyed = judged_rows.select("row_id", text_key(F.col("query_text")).alias("query_key"),
+                               text_key(F.col("doc_text")).alias("doc_key"))
+    pairs = keyed.groupBy("query_key", "doc_key").agg(F.min("row_id").alias("_rf_first"))
+    return dense_index(pairs, ["_rf_first"], "pair_id").drop("_rf_first")
 
-def pair_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Pairs with query vector ``q`` and document vector ``d``."""
-    return attach_vectors(attach_vectors(pairs, vectors, "query_text", "q"), vectors, "doc_text", "d")
+
+def attach_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``pairs`` with what ``vectors`` (from ``key`` on) has for both texts: column ``vector`` as ``q`` and ``d``,
+    and every other column under its own name after ``q_`` and ``d_``.
+
+    Plain equi-joins: adaptive execution broadcasts the vector side when it is small at run time and splits a skewed
+    text (one very common query) across tasks otherwise.
+    """
+    for side, key in (("q", "query_key"), ("d", "doc_key")):
+        own = [F.col(c).alias(side if c == "vector" else f"{side}_{c}") for c in vectors.columns if c != "key"]
+        pairs = pairs.join(vectors.select(F.col("key").alias(key), *own), key)
+    return pairs

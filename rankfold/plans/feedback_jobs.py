@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rankfold.operators import agreement
 from rankfold.operators.ids import dense_index, materialize
-from rankfold.operators.judgments import (JUDGMENT_COLUMNS, build_judgments,
-                                          has_judgment_keys, rank_by_similarity)
+from rankfold.operators.judgments import (JUDGMENT_COLUMNS, build_judgments, collapse_votes,
+                                          has_judgment_keys, judged_rows, rank_by_similarity)
 from rankfold.operators.rank_metrics import rank_ndcg
 from rankfold.operators.splits import split_column
+from rankfold.operators.text_vectors import text_key
 from rankfold.session import scratch_path
 from rankfold.sources.csv_files import read_judgments_csv, write_judgments_csv
 from rankfold.sources.tables import FEEDBACK_SCHEMA, read_table, table_path
@@ -162,3 +164,11 @@ def judgments_csv_handoff(spark: SparkSession, data_dir: str, folder: str | None
                                F.col("true_rank").cast("double").alias("RANK"))
     write_judgments_csv(handoff, folder)
     return read_judgments_csv(spark, folder)
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rater orders two documents of a search as other raters do."""
+    votes = collapse_votes(judged_rows(load_feedback(spark, data_dir)))
+    return agreement.rater_agreement(materialize(votes.select(
+        "rater", text_key(F.col("query_text")).alias("query_key"), text_key(F.col("doc_text")).alias("doc_key"), "vote_sum"),
+        "rater-votes"))

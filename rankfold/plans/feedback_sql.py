@@ -90,3 +90,22 @@ SELECT qid AS QID, query_text AS TEXTO_COMPARACION, doc_text AS D_EVENTO,
        CAST(true_rank AS DOUBLE) AS RANK
 FROM ({JUDGMENTS_SQL})
 """
+
+RATER_AGREEMENT_SQL = """
+WITH j AS (
+  SELECT rater, query_text, doc_text, COALESCE(SUM(vote), 0) AS v FROM search_feedback
+  WHERE (vote IS NULL OR vote <> 0) AND rater IS NOT NULL AND query_text IS NOT NULL AND doc_text IS NOT NULL
+  GROUP BY ALL),
+ordered AS (
+  SELECT x.rater, x.query_text, x.doc_text AS better, y.doc_text AS worse
+  FROM j x JOIN j y ON x.rater = y.rater AND x.query_text = y.query_text AND x.v > y.v),
+compared AS (
+  SELECT a.rater, a.better = b.better AS agrees
+  FROM ordered a JOIN ordered b ON a.query_text = b.query_text AND a.rater <> b.rater
+    AND ((a.better = b.better AND a.worse = b.worse) OR (a.better = b.worse AND a.worse = b.better)))
+SELECT j.rater, COALESCE(ANY_VALUE(n.agree), 0)::BIGINT AS n_agree, COALESCE(ANY_VALUE(n.disagree), 0)::BIGINT AS n_disagree,
+       ANY_VALUE(n.agree / (n.agree + n.disagree)) AS agreement
+FROM j LEFT JOIN (SELECT rater, COUNT(*) FILTER (agrees) AS agree, COUNT(*) FILTER (NOT agrees) AS disagree
+                  FROM compared GROUP BY rater) n USING (rater)
+GROUP BY j.rater
+"""

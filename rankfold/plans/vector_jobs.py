@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rankfold.functions import vectors as vx
 from rankfold.operators import mixtures as mx
 from rankfold.operators import text_vectors as tv
+from rankfold.operators.ids import materialize
 from rankfold.operators.judgments import build_judgments, judged_rows
 from rankfold.operators.vector_search import approximate_top_k, exact_top_k
 from rankfold.sources.tables import read_table
@@ -41,12 +42,10 @@ def text_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judged pairs (pair_id, query_text, doc_text) with their text vectors q and d."""
-    feedback = _feedback(spark, data_dir)
-    pairs = tv.judged_pairs(judged_rows(feedback))
-    vectors = tv.text_vectors(tv.feedback_texts(pairs.select("query_text", "doc_text")),
-                              _word_vectors(spark, data_dir))
-    return tv.pair_vectors(pairs, vectors)
+    """Judged pairs (pair_id) with the vectors of their texts, q and d."""
+    rows = judged_rows(_feedback(spark, data_dir))
+    vectors = tv.vectors_by_key(tv.feedback_texts(rows), _word_vectors(spark, data_dir))
+    return tv.attach_vectors(tv.judged_pairs(rows), vectors)
 
 
 def w2v_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,47 +109,48 @@ def text_top_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_features(texts: DataFrame, word_vectors: DataFrame, mixture: DataFrame) -> DataFrame:
-    """(text, vector, clusters) for distinct texts: mean vector and its top clusters."""
-    vectors = tv.text_vectors(texts, word_vectors)
+    """(key, vector, clusters) for distinct texts: mean vector and its top clusters."""
     scorer = mx.MixtureScorer.from_table(mixture)
-    return vectors.select("text", "vector",
-                          mx.top_clusters_column(scorer, "vector", N_CLUSTERS_KEPT).alias("clusters"))
+    return tv.vectors_by_key(texts, word_vectors).select(
+        "key", "vector", mx.top_clusters_column(scorer, "vector", N_CLUSTERS_KEPT).alias("clusters"))
 
 
-def feature_rows(judgments: DataFrame, features: DataFrame, fill_similarity: float | None = None) -> DataFrame:
-    """(qid, pair_id, features, label): the pointwise ranker's input rows.
+def pair_features(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """``pairs`` (query_text, doc_text, similarity, ...) without their texts, and the ranker's ``features`` of each.
 
     Features, in order: 11 query clusters, 11 document clusters, query
     vector, document vector, their difference, similarity, Euclidean
-    distance and the 5 top dimensions of the difference.  Judgments with a
-    missing similarity give no row, unless ``fill_similarity`` stands in.
+    distance and the 5 top dimensions of the difference.
     """
-    if fill_similarity is not None:
-        judgments = judgments.withColumn("similarity", F.coalesce("similarity", F.lit(float(fill_similarity))))
-    side = features.select(F.col("text").alias("_rf_text"), "vector", "clusters")
-    q = side.select(F.col("_rf_text").alias("_rf_q"), F.col("vector").alias("q"),
-                    F.col("clusters").alias("q_clusters"))
-    d = side.select(F.col("_rf_text").alias("_rf_d"), F.col("vector").alias("d"),
-                    F.col("clusters").alias("d_clusters"))
-    rows = (judgments.filter(F.col("similarity").isNotNull())
-            .join(q, F.col("query_text") == F.col("_rf_q"))
-            .join(d, F.col("doc_text") == F.col("_rf_d")))
+    keyed = pairs.select(*[c for c in pairs.columns if c not in ("query_text", "doc_text")],
+                         tv.text_key(F.col("query_text")).alias("query_key"), tv.text_key(F.col("doc_text")).alias("doc_key"))
     dbl = "array<double>"
     diff = vx.diff("q", "d")
-    features_col = F.concat(
+    combined = F.concat(
         F.col("q_clusters").cast(dbl), F.col("d_clusters").cast(dbl),
         F.col("q"), F.col("d"), diff,
         F.array(F.col("similarity"), vx.euclidean("q", "d")),
         vx.top_indices(diff, N_TOP_DIMS).cast(dbl))
-    return rows.select("qid", "pair_id", features_col.alias("features"),
-                       F.col("true_rank").cast("int").alias("label"))
+    return tv.attach_vectors(keyed, features).select(
+        *[c for c in keyed.columns if c not in ("query_key", "doc_key")], combined.alias("features"))
+
+
+def feature_rows(judgments: DataFrame, features: DataFrame, fill_similarity: float | None = None) -> DataFrame:
+    """(qid, pair_id, features, label): the pointwise ranker's input rows.
+
+    Judgments with a missing similarity give no row, unless ``fill_similarity`` stands in.
+    """
+    if fill_similarity is not None:
+        judgments = judgments.withColumn("similarity", F.coalesce("similarity", F.lit(float(fill_similarity))))
+    rows = judgments.filter(F.col("similarity").isNotNull()).select(
+        "qid", "pair_id", "query_text", "doc_text", "similarity", F.col("true_rank").cast("int").alias("label"))
+    return pair_features(rows, features).select("qid", "pair_id", "features", "label")
 
 
 def pair_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 329-wide feature row and rank label of every judgment."""
-    judgments = build_judgments(_feedback(spark, data_dir))
-    features = text_features(tv.feedback_texts(judgments.select("query_text", "doc_text")),
-                             _word_vectors(spark, data_dir),
+    judgments = materialize(build_judgments(_feedback(spark, data_dir)), "judgments")
+    features = text_features(tv.feedback_texts(judgments), _word_vectors(spark, data_dir),
                              read_table(spark, data_dir, "mixture_params"))
     return feature_rows(judgments, features)
 
