@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_MODELS = 10_000  # model names are inlined into the plan; guard against a runaway set
-
 
 def example_rows(lists: DataFrame) -> DataFrame:
     """One row per example: list_id, example_no (int) and the example fields."""
@@ -46,17 +44,9 @@ def latest_scores(scores: DataFrame) -> DataFrame:
             .select("list_id", "example_no", "model", F.col("s.score").alias("score")))
 
 
-def model_names(scores: DataFrame) -> list[str]:
-    """The distinct model names (a small set, checked before it is inlined)."""
-    names = [r["model"] for r in scores.select("model").distinct().limit(MAX_MODELS + 1).collect()]
-    if len(names) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models in the score table")
-    return sorted(n for n in names if n is not None)
-
-
-def with_models(df: DataFrame, models: list[str]) -> DataFrame:
-    """Repeat every row once per model name (a literal array, not a join)."""
-    return df.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
+def with_models(df: DataFrame, scores: DataFrame) -> DataFrame:
+    """Repeat every row once for each model in ``scores``; their names come from a scalar subquery, not a join."""
+    return df.withColumn("model", F.explode(scores.agg(F.collect_set("model")).scalar()))
 
 
 def scored_examples(lists: DataFrame, scores: DataFrame, every_model: bool = True) -> DataFrame:
@@ -69,7 +59,7 @@ def scored_examples(lists: DataFrame, scores: DataFrame, every_model: bool = Tru
     examples = example_rows(lists)
     current = latest_scores(scores)
     if every_model:
-        return with_models(examples, model_names(scores)).join(
+        return with_models(examples, scores).join(
             current, ["list_id", "example_no", "model"], "left")
     return examples.join(current, ["list_id", "example_no"], "inner")
 
@@ -112,8 +102,7 @@ def mask_padded_scores(lists: DataFrame, scores: DataFrame, size: int = 50,
     is the score where the label is >= 0 and the score is known, else
     ``m - eps``.
     """
-    models = model_names(scores)
-    slots = with_models(lists.select("list_id"), models).select(
+    slots = with_models(lists.select("list_id"), scores).select(
         "list_id", "model", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("slot"))
     examples = example_rows(lists).filter(F.col("example_no") < size)
     current = latest_scores(scores)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rankfold.operators.answer_lists import model_names, scored_examples, with_models
+from rankfold.operators.answer_lists import scored_examples, with_models
 from rankfold.operators.ids import running_total
 
 
@@ -26,7 +26,7 @@ def discount(position: Column) -> Column:
 
 
 def _list_model_universe(lists: DataFrame, scores: DataFrame) -> DataFrame:
-    return with_models(lists.select("list_id"), model_names(scores))
+    return with_models(lists.select("list_id"), scores)
 
 
 def ndcg_at_k(lists: DataFrame, scores: DataFrame, ks: Sequence[int] = (1, 3, 5, 10),
