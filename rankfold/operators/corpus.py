@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankfold.functions import text as tx
 from rankfold.operators.ids import dense_index
@@ -96,45 +95,13 @@ def regex_match_filter(files: DataFrame, patterns: tuple[str, ...] = (".*ing", "
     return out
 
 
-_LOCAL_SCHEMA = T.StructType([
-    T.StructField("token", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("seen", T.LongType()),
-])
+def heavy_hitters(tokens: DataFrame, top: int = 100, tracked: int = 10_000) -> DataFrame:
+    """(freq_rank, token, est_count): the ``top`` most frequent tokens in one pass, with approximate counts.
 
-
-def heavy_hitters(tokens: DataFrame, k: int = 2000, top: int = 100) -> DataFrame:
-    """Approximate top tokens in one pass, shuffling at most ``k`` tokens per task.
-
-    Each task counts its own tokens and keeps only those above 1/k of its
-    share; everything else is dropped before the shuffle.  Summed over tasks,
-    an estimate is never above the true count and at most N/k below it (N =
-    all occurrences), so with k = 2000 every estimate is within 0.0005 N and
-    every token clearly inside the top ``top`` is reported.
+    Every task keeps a sketch of at most ``tracked`` tokens, whatever it reads.  An estimate is off by less than
+    ``4 / tracked`` of all occurrences.
     """
-    import pandas as pd
-
-    def summarize(batches):
-        counts = None
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            vc = batch["token"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or seen == 0:
-            return
-        kept = counts[counts > seen / k]
-        yield pd.DataFrame({"token": kept.index.astype(object),
-                            "count": kept.values.astype("int64"),
-                            "seen": 0})
-        yield pd.DataFrame({"token": [None], "count": [0], "seen": [seen]})
-
-    summary = tokens.select("token").mapInPandas(summarize, _LOCAL_SCHEMA)
-    est = (summary.filter(F.col("token").isNotNull())
-           .groupBy("token").agg(F.sum("count").alias("est_count")))
-    top_rows = est.orderBy(F.col("est_count").desc(), F.col("token").asc()).limit(top)
-    # At most ``top`` rows remain, so numbering them in one task is bounded.
-    from pyspark.sql.window import Window
-    w = Window.orderBy(F.col("est_count").desc(), F.col("token").asc())
-    return top_rows.select(F.row_number().over(w).cast("int").alias("freq_rank"), "token",
-                           F.col("est_count").cast("bigint").alias("est_count"))
+    sketch = tokens.agg(F.expr(f"approx_top_k(token, {top}, {tracked})").alias("found"))
+    ranked = F.array_sort(F.transform("found", lambda x: F.struct((-x["count"]).alias("below"), x["item"].alias("token"))))
+    return sketch.select(F.posexplode(ranked).alias("place", "x")).select(
+        (F.col("place") + 1).cast("int").alias("freq_rank"), "x.token", (-F.col("x.below")).cast("bigint").alias("est_count"))

@@ -117,7 +117,9 @@ def query_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judgments per split, largest first."""
-    judgments = build_judgments(load_feedback(spark, data_dir), texts=False, with_split=True)
+    rows = judged_rows(load_feedback(spark, data_dir))
+    judgments = rows.select(split_column(["rater", "query_text"]).alias("split"), text_key(F.col("doc_text")).alias("doc"),
+                            "rater", text_key(F.col("query_text")).alias("query")).distinct()
     return (judgments.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
             .orderBy(F.col("n_rows").desc(), "split"))
 
@@ -125,10 +127,8 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_ndcg_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean baseline NDCG per split, as a percentage rounded half-even to 0.1."""
     judgments = build_judgments(load_feedback(spark, data_dir), size_name="n_docs", texts=False, with_split=True)
-    per_query = rank_ndcg(rank_by_similarity(judgments), "baseline_rank", "ndcg_baseline")
-    splits = judgments.select("qid", "split").dropDuplicates(["qid"])
-    return (per_query.join(splits, "qid")
-            .groupBy("split")
+    per_query = rank_ndcg(rank_by_similarity(judgments), "baseline_rank", "ndcg_baseline", carried=("split",))
+    return (per_query.groupBy("split")
             .agg(F.count(F.lit(1)).alias("n_queries"),
                  F.bround(F.avg("ndcg_baseline") * 100, 1).alias("mean_ndcg")))
 

@@ -56,6 +56,7 @@ def test_ndcg_general_gains_matches_permutation(spark):
     ("baseline_ndcg_report", sql.BASELINE_NDCG_REPORT_SQL),
     ("query_judgments", sql.QUERY_JUDGMENTS_SQL),
     ("query_vote_totals", sql.QUERY_VOTE_TOTALS_SQL),
+    ("rater_agreement", sql.RATER_AGREEMENT_SQL),
     ("feedback_rows_page", sql.FEEDBACK_ROWS_PAGE_SQL),
     ("text_contains_filter", sql.TEXT_CONTAINS_FILTER_SQL),
     ("feedback_ingest_validate", sql.FEEDBACK_INGEST_VALIDATE_SQL),
