@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rankfold.operators import corpus, text_vectors
 from rankfold.plans import corpus_jobs, feedback_jobs, list_jobs, text_jobs, vector_jobs
 
 JOBS = [
@@ -15,7 +16,7 @@ JOBS = [
     vector_jobs.euclidean_distance, vector_jobs.text_top_clusters,
 ]
 # Windows without a partition key are allowed only above a row limit (a page or a top-k list).
-LIMITED = {"feedback_rows_page", "approx_token_frequencies"}
+LIMITED = {"feedback_rows_page"}
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
@@ -30,3 +31,17 @@ def test_plan_shape(spark, sf001, job):
     else:
         assert unpartitioned
         assert "TakeOrderedAndProject" in plan or "GlobalLimit" in plan
+
+
+def test_large_vocabularies_are_shuffled_with_the_same_result(spark, sf001, monkeypatch):
+    def results():
+        vectors = {row.text: row.vector for row in vector_jobs.text_mean_vectors(spark, sf001).collect()}
+        kept = sorted(tuple(row) for row in corpus_jobs.stopword_removal(spark, sf001).collect())
+        return vectors, kept
+
+    vectors, kept = results()
+    monkeypatch.setattr(text_vectors, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(corpus.broadcast_if_small, "__defaults__", (0,))
+    again, kept_again = results()
+    assert kept_again == kept and again.keys() == vectors.keys()
+    assert all(again[text] == pytest.approx(vectors[text], abs=1e-9) for text in vectors)
