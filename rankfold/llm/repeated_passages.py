@@ -15,6 +15,11 @@ alone, so equal windows always have equal keys:
    batches by id: a batch is sorted into a suffix array, which is scanned against
    the arrays of earlier batches; two arrays of about equal size are merged into
    one, so their number stays logarithmic and every window is merged that often.
+
+Where a passage that many documents share ends, each of them goes on in its own
+way, so one key can have any number of distinct stretches.  Stretches of such
+crowded keys are divided into their windows, each with its own hash as key: equal
+windows still meet in one task, and different ones spread over all.
 """
 
 from __future__ import annotations
@@ -42,6 +47,9 @@ BITS_PER_KEY, MOST_BITS, PAGE_BITS = 12, 1 << 29, 1 << 20
 #: Windows searched in one task, and in the first suffix array of a batch.
 SHARE_WINDOWS, BATCH_WINDOWS = 2_000_000, 1 << 18
 
+#: A key with more windows than this is crowded; so many are divided at a time.
+CROWDED_WINDOWS, DIVIDED_WINDOWS = 1 << 18, 1 << 16
+
 #: Stretches a task remembers in order to send each on once; beyond that it starts afresh.
 KNOWN_STRETCHES = 500_000
 
@@ -92,18 +100,21 @@ def stretches(texts: pa.Array, window: int):
 
 
 def shared_keys(texts: DataFrame, window: int) -> DataFrame:
-    """Keys that more than one text has; a few more where a text spans blocks."""
+    """``key`` and number of ``windows`` of keys that more than one text has; a few more where a text spans blocks."""
     def distinct(batches):
         for batch in batches:
-            for text, _, _, keys in stretches(batch.column(0), window):
+            for text, _, length, keys in stretches(batch.column(0), window):
                 order = np.lexsort((text, keys))
-                text, keys = text[order], keys[order]
+                text, keys, windows = text[order], keys[order], length[order] - window + 1
                 first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
                 last = np.r_[first[1:], len(keys)] - 1
-                yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(text[first] != text[last])], ["key", "many"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first]), pa.array(1 + (text[first] != text[last])), pa.array(np.add.reduceat(windows, first))],
+                    ["key", "texts", "windows"])
 
-    rows = texts.select("text").mapInArrow(distinct, "key long, many boolean")
-    return rows.groupBy("key").agg(F.count("*").alias("n"), F.max("many").alias("many")).where("n > 1 or many").select("key")
+    rows = texts.select("text").mapInArrow(distinct, "key long, texts long, windows long")
+    return rows.groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("windows").alias("windows")).where(
+        "texts > 1").select("key", "windows")
 
 
 def key_map(keys: DataFrame) -> np.ndarray:
@@ -124,37 +135,81 @@ def key_map(keys: DataFrame) -> np.ndarray:
     return found
 
 
-def candidate_stretches(texts: DataFrame, bits: np.ndarray, window: int) -> DataFrame:
+def met_before(seen: dict, names: list, owners: list) -> np.ndarray:
+    """Which of ``names`` are in ``seen`` with a smaller owner; the others are entered with theirs."""
+    found = np.zeros(len(names), bool)
+    for k, (name, owner) in enumerate(zip(names, owners)):
+        if (first := seen.get(name)) is not None and first < owner:
+            found[k] = True
+        else:
+            seen[name] = owner
+    return found
+
+
+def divided(passages: list[bytes], owners: list, seen: dict, window: int):
+    """The windows of ``passages``: passage number, offset, length, key, code, and bytes of each.
+
+    Bytes are None where ``seen`` has the window with a smaller owner; neighbours of that kind, and equal neighbours, are
+    given as one.
+    """
+    counts = np.array([len(passage) - window + 1 for passage in passages])
+    row = np.repeat(np.arange(len(passages)), counts)
+    shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    windows = [passage[k:k + window] for passage in passages for k in range(len(passage) - window + 1)]
+    names = [xxhash.xxh3_128_digest(own) for own in windows]
+    sure = met_before(seen, names, [owners[k] for k in row.tolist()])
+    hashes = np.frombuffer(b"".join(names), np.int64).reshape(-1, 2)
+    alike = (sure[1:] & sure[:-1]) | ((hashes[1:] == hashes[:-1]).all(1) & (sure[1:] == sure[:-1]))
+    begins = np.flatnonzero(np.r_[True, ~alike | (row[1:] != row[:-1])])
+    lengths = np.diff(np.r_[begins, len(row)]) + window - 1
+    return (row[begins], shift[begins], lengths, hashes[begins, 0], hashes[begins, 1],
+            [None if sure[k] else windows[k] for k in begins.tolist()])
+
+
+def candidate_stretches(texts: DataFrame, bits: np.ndarray, crowded: np.ndarray, window: int) -> DataFrame:
     """``id``, ``version``, ``start``, ``length``, ``key``, ``code`` and ``passage`` of stretches whose key may be shared.
 
     ``passage`` is null where the same task has met the stretch with a smaller id: such a stretch is surely repeated, and
-    a passage that many documents share is sent on once for each task at most, or little more.
+    a passage that many documents share is sent on once for each task at most, or little more.  Stretches whose key is
+    among the ``crowded`` are divided into windows, for which the same holds.
     """
     kind = texts.schema["id"].dataType.simpleString()
 
     def cut(batches):
         seen = {}
         for batch in batches:
+            batch = batch.take(pc.sort_indices(batch.column(0)))  # what is met later has a larger id
             data, offsets = text_bytes(batch.column(2))
             ids = batch.column(0).to_pylist()
+
+            def rows(text, start, length, keys, codes, passages):
+                at = pa.array(text)
+                return pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start - offsets[text]), pa.array(length),
+                     pa.array(keys), pa.array(codes, pa.int64()), pa.array(passages, pa.binary())],
+                    ["id", "version", "start", "length", "key", "code", "passage"])
+
             for text, start, length, keys in stretches(batch.column(2), window):
                 place = keys % (8 * len(bits))
                 kept = bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
                 text, start, length, keys = text[kept], start[kept], length[kept], keys[kept]
                 passages = [data[a:b].tobytes() for a, b in zip(start.tolist(), (start + length).tolist())]
-                codes = [xxhash.xxh3_64_intdigest(passage) >> 1 for passage in passages]
+                codes = np.array([xxhash.xxh3_64_intdigest(passage) >> 1 for passage in passages], np.int64)
                 if len(seen) > KNOWN_STRETCHES:
                     seen = {}
-                for k, (at, *name) in enumerate(zip(text.tolist(), keys.tolist(), codes)):
-                    if (first := seen.get(name := tuple(name))) is not None and first < ids[at]:
-                        passages[k] = None
-                    else:
-                        seen[name] = ids[at]
-                at = pa.array(text)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start - offsets[text]), pa.array(length),
-                     pa.array(keys), pa.array(codes, pa.int64()), pa.array(passages, pa.binary())],
-                    ["id", "version", "start", "length", "key", "code", "passage"])
+                sure = met_before(seen, list(zip(keys.tolist(), codes.tolist())), [ids[k] for k in text.tolist()])
+                apart = ~sure & np.isin(keys, crowded)
+                whole = np.flatnonzero(~apart)
+                yield rows(text[whole], start[whole], length[whole], keys[whole], codes[whole],
+                           [None if sure[k] else passages[k] for k in whole.tolist()])
+                apart = np.flatnonzero(apart)
+                part = np.cumsum(length[apart] - window + 1) // DIVIDED_WINDOWS
+                for own in np.split(apart, np.flatnonzero(np.diff(part)) + 1) if len(apart) else ():
+                    if len(seen) > KNOWN_STRETCHES:
+                        seen = {}
+                    row, shift, *columns = divided([passages[k] for k in own.tolist()], [ids[k] for k in text[own].tolist()],
+                                                   seen, window)
+                    yield rows(text[own[row]], start[own[row]] + shift, *columns)
 
     return texts.select("id", "version", "text").mapInArrow(
         cut, f"id {kind}, version long, start long, length long, key long, code long, passage binary")
@@ -234,8 +289,9 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     texts = texts.where("id is not null").join(small_side(copies.select("id", "version")), ["id", "version"], "left_anti")
 
     keys = written(shared_keys(texts, window), "shared-passage-keys")
-    shares = max(1, math.ceil(keys.count() * (window - GRAM) / SHARE_WINDOWS))
-    inside = candidate_stretches(texts, key_map(keys), window)
+    shares = max(1, math.ceil((keys.agg(F.sum("windows")).first()[0] or 0) / SHARE_WINDOWS))
+    crowded = np.array([row.key for row in keys.where(F.col("windows") > CROWDED_WINDOWS).collect()], np.int64)
+    inside = candidate_stretches(texts, key_map(keys), crowded, window)
     sure = F.col("passage").isNull()
     inside = inside.groupBy(F.pmod(F.when(sure, F.xxhash64("id", "start")).otherwise(F.xxhash64("key")), F.lit(shares)))
     return copies.where(F.col("length") >= window).unionByName(inside.applyInArrow(

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from rankfold.llm import repeated_passages
 from rankfold.llm.exact_duplicates import build_index, mark_duplicates
 from rankfold.llm.repeated_passages import earlier_windows, remove_repeats
 from rankfold.llm.simhash_duplicates import (chain_budgets, key_masks, link_fingerprints, longer_masks,
@@ -114,7 +115,9 @@ def plain_removal(texts, window):
     return kept
 
 
-def test_repeated_passages_equal_plain_removal(spark):
+@pytest.mark.parametrize("crowded_windows", [repeated_passages.CROWDED_WINDOWS, 60, 0])
+def test_repeated_passages_equal_plain_removal(spark, monkeypatch, crowded_windows):
+    monkeypatch.setattr(repeated_passages, "CROWDED_WINDOWS", crowded_windows)
     random = np.random.default_rng(11)
     passages = ["".join(random.choice(list("abé \n"), 90)) for _ in range(6)]
     texts = ["".join(passages[random.integers(6)][random.integers(30):] + "".join(random.choice(list("xyz"), 9))
@@ -125,6 +128,28 @@ def test_repeated_passages_equal_plain_removal(spark):
     assert [(row.repeats.n_removed, bytes(row.repeats.kept)) for row in found] == plain
 
 
+def test_no_task_searches_all_ends_of_a_shared_passage(spark, monkeypatch, tmp_path):
+    """Every document goes on in its own way after the same passage."""
+    monkeypatch.setattr(repeated_passages, "CROWDED_WINDOWS", 500)
+    monkeypatch.setattr(repeated_passages, "SHARE_WINDOWS", 500)
+    search = repeated_passages.search_share
+
+    def noted(table, window):
+        passages = [p for p in table.column("passage").to_pylist() if p is not None]
+        with open(tmp_path / "windows", "a") as file:
+            file.write(f"{sum(len(p) - window + 1 for p in passages)}\n")
+        return search(table, window)
+
+    monkeypatch.setattr(repeated_passages, "search_share", noted)
+    random = np.random.default_rng(6)
+    shared = "".join(random.choice(list("abcdefgh"), 80))
+    texts = [shared + "".join(random.choice(list("stuvwxyz"), 60)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = remove_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.repeats.n_removed, bytes(r.repeats.kept)) for r in found] == plain_removal([t.encode() for t in texts], 50)
+    assert max(map(int, (tmp_path / "windows").read_text().split())) < 1500
+
+
 def test_merged_suffix_arrays_find_what_one_finds():
     random = np.random.default_rng(2)
     windows = random.integers(97, 100, (3000, 6)).astype(np.uint8).view("S6").ravel()
