@@ -9,6 +9,7 @@ or name does not break a span but a foreign sentence does.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_right
 from collections import Counter
@@ -38,7 +39,7 @@ SCRIPT_OF_RANGE = [SCRIPTS.index(name) for _, name in SCRIPT_RANGES]
 #: Triples are counted in this many cells, which bounds the model whatever the input.
 CELLS = 1 << 16
 
-#: Labelled texts the model is fitted on, on average; more only sharpen the counts of rare features.
+#: Labelled texts of each language the model is fitted on, on average; more only sharpen the counts of rare features.
 TRAINING_TEXTS = 20_000
 
 #: A language may use a script if at least this share of its training words does.
@@ -154,16 +155,18 @@ def switching_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
                   id_column: str = "doc_id", training_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """A model of the languages in ``labelled``, fitted on about ``training_texts`` of its rows, chosen by a hash of their id.
+    """A model of the languages in ``labelled``, fitted on about ``training_texts`` rows of each, chosen by a hash of their id.
 
-    Rows without text or language are passed over.  The model's size depends on the number of languages only.
+    A language with fewer rows is learned from all of them.  Rows without text or language are passed over.  The model's size depends on the number of languages only.
     """
     set_batch_rows(labelled.sparkSession, TEXT_BATCH)
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                            F.col(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
     languages = {row.lang: row.n for row in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    part = min(1.0, training_texts / max(1, sum(languages.values())))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(part * (1 << 20)))
+    bounds = [F.lit(value) for lang, n in languages.items() if n > training_texts
+              for value in (lang, math.ceil(training_texts / n * (1 << 30)))]
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.coalesce(
+        F.create_map(*bounds)[F.col("lang")], F.lit(1 << 30))) if bounds else rows
 
     def count(batches):
         words: dict[str, Counter] = {}

@@ -31,6 +31,13 @@ def test_languages_of_plain_mixed_and_odd_texts(spark):
     assert first == second and abs(first - 3 * len(ENGLISH)) < 20
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    rows = [(k, ENGLISH, "en") for k in range(3000)] + [(3000 + k, GERMAN, "de") for k in range(3)] + [(4000, "жизнь и мир", "ru")]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), training_texts=20)
+    assert model.languages == ["de", "en", "ru"]
+    assert [found[0] for found in model.label_all([GERMAN, ENGLISH, "мир"])] == ["de", "en", "ru"]
+
+
 def test_switching_path_is_the_best_path():
     random = np.random.default_rng(1)
     for _ in range(30):
