@@ -20,8 +20,14 @@ from rankfold.llm.source_mixing import mix_sources
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no language can be found, and fills in languages that are missing."""
-    found = docs.select(F.struct("*").alias("row"), language_column(fit_languages(docs), F.col("text")).language.alias("found"))
+    """Drops documents in which no language can be found, and fills in languages that are missing.
+
+    If ``docs`` has no labelled text to learn languages from, only documents without a letter are dropped.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.select(F.struct("*").alias("row"), language_column(model, F.col("text")).language.alias("found"))
     return found.where(F.col("found") != UNDETERMINED).select(
         F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import with_language
 from rankfold.llm.language_spans import fit_languages, language_column, switching_path
 from rankfold.llm.ngram_scores import EliasFano, score_texts
 from rankfold.llm.piece_lattice import PieceCodec, Pieces, lattice_paths
@@ -38,6 +39,13 @@ def test_rare_languages_are_learned_beside_common_ones(spark):
     assert [found[0] for found in model.label_all([GERMAN, ENGLISH, "мир"])] == ["de", "en", "ru"]
 
 
+def test_documents_stay_where_no_language_can_be_learned(spark):
+    texts = [ENGLISH, "жизнь", None, "", "12 !"]
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = with_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [tuple(row) for row in kept] == [(0, ENGLISH, None), (1, "жизнь", None)]
+
+
 def test_switching_path_is_the_best_path():
     random = np.random.default_rng(1)
     for _ in range(30):
