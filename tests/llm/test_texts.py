@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import with_language
+from rankfold.llm import secret_tagger
 from rankfold.llm.language_spans import fit_languages, language_column, switching_path
 from rankfold.llm.ngram_scores import EliasFano, score_texts
 from rankfold.llm.piece_lattice import PieceCodec, Pieces, lattice_paths
@@ -68,6 +69,12 @@ def test_secrets(spark):
     assert pattern_spans("secret=abc token=abcdefg") == [("assign", 11, 24, 17)]
 
 
+def test_secret_field_learns_from_every_text_of_a_small_table(spark, monkeypatch):
+    monkeypatch.setattr(secret_tagger, "fit_field", len)
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"))
+    assert fit_secret_field(docs) == 12_000
+
+
 def test_best_tags_is_the_best_path():
     random = np.random.default_rng(4)
     scores, moves = random.normal(0, 1, (6, 3)), random.normal(0, 1, (3, 3))
