@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.llm.exact_duplicates import mark_duplicates
-from rankfold.llm.frames import WORD_PATTERN, documents
+from rankfold.llm.frames import WORD_PATTERN, documents, small_side, written
 from rankfold.llm.language_spans import fit_languages, language_column
+from rankfold.llm.merkle_manifest import fold_proof, prove_rows, row_digest
 from rankfold.llm.nearest_vectors import top_k_products
 from rankfold.llm.ngram_scores import score_texts
 from rankfold.llm.piece_lattice import document_codec
@@ -18,6 +19,8 @@ from rankfold.llm.repeated_passages import remove_repeats
 from rankfold.llm.secret_tagger import LEAST, fit_secret_field, secret_spans
 from rankfold.llm.simhash_duplicates import near_duplicate_components
 from rankfold.llm.source_mixing import mix_sources
+from rankfold.llm.token_counts import prefix_counts
+from rankfold.llm.vector_codes import fit_codes
 from rankfold.sources.tables import read_table
 
 
@@ -106,3 +109,44 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding among all others, by integer inner product."""
     return top_k_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight four-bit codes, how far they are off, and the sum of that over embeddings with its label."""
+    rows = read_table(spark, folder, "embeddings")
+    codes = fit_codes(rows)
+    coded = written(rows.select("vec_id", "label", codes.encode(F.col("embedding")).alias("found")).where("found is not null").select(
+        "vec_id", "label", F.array_join(F.transform("found.entries", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+        .alias("code"), "found.error"), "vector-codes")
+    labels = written(coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(small_side(labels), F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 512) -> DataFrame:
+    """How many tokens every document has, and whether that is over ``limit``."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+                          prefix_counts(spark, F.col("text"), file).alias("counts"))
+    n_tokens = F.element_at("counts", -1).cast("long")
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, a tree for each language, and whether it vouches for every document.
+
+    To show that it notices changes, a third of the documents are checked with their text in lower case.
+    """
+    def digest(text):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    docs = documents(spark, folder).select(
+        "doc_id", "lang", digest(F.col("text")).alias("leaf"), F.when(remainder(3) == 0, digest(lowered)).alias("changed"))
+    proved = prove_rows(docs, F.col("lang"), F.col("doc_id"), F.col("leaf"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    return proved.select(
+        "carried.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("carried.changed", "digest"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
