@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.llm.exact_duplicates import mark_duplicates
-from rankfold.llm.frames import WORD_PATTERN, documents, small_side, written
+from rankfold.llm.frames import WORD_PATTERN, documents, small_side, unused_name, written
 from rankfold.llm.language_spans import UNDETERMINED, fit_languages, language_column
 from rankfold.llm.piece_lattice import document_codec
 from rankfold.llm.queries import default_pieces
@@ -34,7 +34,8 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the newest of documents with equal texts."""
-    return mark_duplicates(docs).where("duplicate.kept").select(*docs.columns)
+    found = unused_name(docs, "duplicate")
+    return mark_duplicates(docs, result_column=found).where(F.col(found).kept).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +47,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources meet their target shares of the words."""
-    mix = mix_sources(docs, F.array("source"), F.regexp_count("text", F.lit(WORD_PATTERN)))
-    return mix.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies")))).select(*docs.columns)
+    found, copy = unused_name(docs, "mix"), unused_name(docs, "copy")
+    mix = mix_sources(docs, F.array("source"), F.regexp_count("text", F.lit(WORD_PATTERN)), result_column=found)
+    return mix.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), F.col(found).copies)).alias(copy)).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ class LanguageModel:
 
     def label(self, text: str | None, words: list[str]) -> tuple[str, float, list[tuple[int, int, str]]]:
         """The main language, the share of letters in it, and the spans (start, end, language) of ``text``."""
-        if not self.languages or not any(map(str.isalpha, words)):
+        if not self.languages or not any(char.isalpha() for word in words for char in word):
             return UNDETERMINED, 0.0, []
         scores = self.scores[list(map(self.known.__getitem__, words))]
         labels = switching_path(scores, SWITCH_PENALTY)

@@ -53,7 +53,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with pseudonyms for personal data; the key comes from the environment variable PSEUDONYM_KEY."""
     docs = documents(spark, folder).select("doc_id", "text")
-    return pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "no secret key is set"))
+    return pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", ""))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a language model that has not seen a seventh of them."""
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = remainder(7) == 2
-    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+    scored = score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
 
 
 def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ algorithm runs on the stretches in between and finds the same tags.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 
@@ -68,11 +69,11 @@ def bucket(value: float, *edges: float) -> int:
 
 def shape_cells(token: str) -> list[int]:
     """Cells for length, kinds of characters, changes between them, share of digits and variety of a token."""
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in token[:200]]
+    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in token]
     length = bucket(len(token), 6, 12, 18, 28, 36)
     changes = bucket(sum(a != b for a, b in zip(kinds, kinds[1:])), 1, 3, 6, 10)
     digits = bucket(kinds.count("d") / len(kinds), 0.01, 0.2, 0.6, 1)
-    variety = 3 if plain(token) else bucket(len(set(token[:200])) / len(kinds), 0.4, 0.7)
+    variety = 3 if plain(token) else bucket(len(set(token)) / len(kinds), 0.4, 0.7)
     present = sum(1 << k for k, kind in enumerate("duls") if kind in kinds)
     return [length, 8 + present, 24 + changes, 32 + digits, 40 + variety, 48 + 8 * length + changes, 104 + 8 * length + digits]
 
@@ -250,7 +251,7 @@ def fit_secret_field(docs: DataFrame, text_column: str = "text", id_column: str
                      training_texts: int = TRAINING_TEXTS) -> SecretField:
     """A field trained on about ``training_texts`` of ``docs``, chosen by a hash of their id; null texts are passed over."""
     part = min(1.0, training_texts / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 20)) < int(part * (1 << 20)))
+    chosen = docs.where(F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 40)) < math.ceil(part * (1 << 40)))
 
     def cut(batches):
         for batch in batches:

@@ -28,6 +28,7 @@ def test_languages_of_plain_mixed_and_odd_texts(spark):
     found = [row.found for row in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(
         language_column(model, F.col("text")).alias("found")).collect()]
     assert [row.language for row in found][:6] == ["en", "de", "en", "und", "und", "und"]
+    assert [own[0] for own in model.label_all(["x²", "²"])][1] == "und" != model.label_all(["x²"])[0][0]
     assert found[6].language in ("en", "de") and all(0 <= row.share <= 1 for row in found)
     (_, first), (second, _) = [(span.start, span.end) for span in found[2].spans]
     assert first == second and abs(first - 3 * len(ENGLISH)) < 20
@@ -100,6 +101,17 @@ def test_pseudonyms(spark):
     assert "joe" not in found[4] and found[1] == texts[1] and found[5:] == texts[5:]
 
 
+def test_pseudonyms_of_very_long_addresses_and_their_key(spark):
+    """The address and the key are made up for the test."""
+    docs = spark.createDataFrame([(1, "to ann@" + "ab." * 20_000 + "com")], "doc_id long, text string")
+    found = pseudonymize(docs, "made-up-key")
+    text = found.first().text
+    assert text.endswith("@" + "ab." * 20_000 + "com") and not text.startswith("to ann")
+    assert "made-up-key" not in found._jdf.queryExecution().toString()
+    with pytest.raises(ValueError):
+        pseudonymize(docs, "")
+
+
 def test_pseudonyms_are_a_permutation(spark):
     numbers = spark.range(10_000).select(F.format_string("5%02d-12-%04d", F.col("id") % 100, F.col("id") + 1).alias("text"))
     distinct = pseudonymize(numbers.distinct(), "k").agg(F.count_distinct("text"), F.count("*")).first()
