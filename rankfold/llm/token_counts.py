@@ -119,14 +119,14 @@ class PrefixCounter:
         spelled, text = self.spelled.get, word.encode("utf-8", "surrogatepass")
         size = len(text)
         counts, last = [0] * (size + 1), [None] * (size + 1)
-        last[0] = b""
+        last[0], meetings = b"", self.meetings
         for start in range(size):
             before = last[start]
             for end in range(start + 1, size + 1):
                 token = text[start:end]
                 if (whole := spelled(token)) is None:  # no token goes on like this
                     break
-                if whole and last[end] is None and self.meet(before, token):
+                if whole and last[end] is None and (meetings.get((before, token)) or self.meet(before, token)):
                     counts[end], last[end] = counts[start] + 1, token
         found = np.array(counts[1:], np.int32)
         if size > len(word):
