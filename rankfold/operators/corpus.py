@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfold.functions import text as tx
-from rankfold.operators.ids import dense_index
+from rankfold.operators.ids import dense_index, materialize
 
 BROADCAST_ROWS = 1_000_000  # largest side of short rows (tokens, ids) broadcast after a row count
 
@@ -84,6 +84,51 @@ def sentence_rows(files: DataFrame) -> DataFrame:
             .select("path", F.col("sentence_no").cast("bigint").alias("sentence_no"), "sentence"))
 
 
+#: A word for abbreviations: letters, perhaps with single periods between them.
+LETTERS = r"\p{L}+(?:\.\p{L}+)*"
+
+
+def abbreviations(files: DataFrame, least: int = 5, certain: int = 20, share: float = 0.9, evidence: float = 10.8) -> DataFrame:
+    """(word, n, n_period, evidence): lower-cased words that a single period belongs to, learned from ``files``.
+
+    A word that occurs ``certain`` times and always has a single period right after it is an abbreviation.  One that
+    occurs less than ``least`` times, or has the period in less than ``share`` of its places, is none.  Between these, a
+    likelihood-ratio test decides: the period must follow the word far more often than it follows words in general.  The
+    default for ``evidence`` is exceeded by chance once in a thousand words.
+    """
+    places = clean_text(files).select(F.explode(tx.regex_tokens(F.col("text"), rf"{LETTERS}(?:\.(?![.!?]))?")).alias("place"))
+    words = places.select(F.lower(F.regexp_replace("place", r"\.$", "")).alias("word"), F.col("place").endswith(".").cast("int").alias("period"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("period").alias("n_period"))
+    counts = materialize(counts, "period-counts")
+    total = counts.agg(F.sum("n_period") / F.sum("n")).first()[0] or 0.0
+    usual = min(max(total, 1e-12), 1 - 1e-12)
+
+    def likelihood(chance):
+        without = F.col("n") - F.col("n_period")
+        return F.col("n_period") * F.log(chance) + F.when(without > 0, without * F.log(1 - chance)).otherwise(0.0)
+
+    own = F.col("n_period") / F.col("n")
+    candidates = counts.filter((F.col("n") >= least) & (own >= share)).withColumn(
+        "evidence", F.when(own > usual, 2 * (likelihood(own) - likelihood(F.lit(usual)))).otherwise(0.0))
+    return candidates.filter(((F.col("n") >= certain) & (own == 1)) | (F.col("evidence") > evidence))
+
+
+def whole_sentences(files: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per sentence as ``sentence_rows`` gives them, but a single period after a ``word`` of ``known`` ends none."""
+    lines = clean_text(files).select("path", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    pieces = lines.select("path", "line", F.posexplode(F.split("text", tx.SENTENCE_BREAK, -1)).alias("piece_no", "piece")).withColumn(
+        "word", F.lower(F.regexp_extract("piece", rf"({LETTERS})\.$", 1)))
+    words = broadcast_if_small(known.select("word", F.lit(True).alias("goes_on")))
+    in_order = Window.partitionBy("path").orderBy("line", "piece_no")  # one file, which is one value of ``text``
+    begins = (F.col("piece_no") == 0) | F.lag("goes_on").over(in_order).isNull()
+    numbered = pieces.join(words, "word", "left").withColumn("begins", begins.cast("int")).withColumn(
+        "sentence_no", F.sum("begins").over(in_order))
+    joined = numbered.groupBy("path", "sentence_no").agg(F.array_sort(F.collect_list(F.struct("piece_no", "piece"))).alias("pieces"))
+    texts = joined.select("path", "sentence_no", tx.trim_space(F.array_join("pieces.piece", "")).alias("sentence")).filter("sentence <> ''")
+    place = F.row_number().over(Window.partitionBy("path").orderBy("sentence_no")) - 1
+    return texts.select("path", place.cast("bigint").alias("sentence_no"), "sentence")
+
+
 def regex_match_filter(files: DataFrame, patterns: tuple[str, ...] = (".*ing", "^a")) -> DataFrame:
     """For each pattern, the distinct tokens it matches from their first character."""
     distinct = token_rows(files).select("token").distinct()

@@ -125,22 +125,25 @@ def rank_by_similarity(judgments: DataFrame, tie_break: str = "pair_id",
 
 
 def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bool = True,
-                    with_split: bool = False) -> DataFrame:
+                    with_split: bool = False, query_columns: dict[str, Column] | None = None) -> DataFrame:
     """The judgments table, one row per (qid, pair_id), columns ``JUDGMENT_COLUMNS``.
 
     Ids and ranks are computed on a slim numeric table; the texts (query_text,
     doc_text) are joined back once at the end, and left out when ``texts``
     is false.  ``with_split`` adds the query's ``split``, hashed from rater
-    and query text before the texts are dropped.
+    and query text before the texts are dropped.  ``query_columns`` are further
+    columns, computed from ``rater`` and ``query_text`` in the same way.
     """
+    own = query_columns or {}
     keyed = keyed_judgments(judged_rows(feedback))
     slim = keyed.select("_rf_jid", "_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2", "rater", "first_row",
                         "vote_sum", "doc_id", "similarity",
-                        split_column(["rater", "query_text"]).alias("split"))
+                        split_column(["rater", "query_text"]).alias("split"),
+                        *[column.alias(name) for name, column in own.items()])
     numbered = materialize(number_queries(number_pairs(slim)).drop("_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2"),
                            "numbered-judgments")
     ranked = rank_by_votes(numbered, size_name=size_name)
-    extra = ([size_name] if size_name else []) + (["split"] if with_split else [])
+    extra = ([size_name] if size_name else []) + (["split"] if with_split else []) + [*own]
     if not texts:
         return ranked.select("qid", "pair_id", "rater", "doc_id", "similarity", "vote_sum", "true_rank", *extra)
     text_side = keyed.select("_rf_jid", "query_text", "doc_text")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rankfold.functions import text as tx
 from rankfold.operators import corpus as co
+from rankfold.operators.subwords import learn_subwords
+from rankfold.operators.vocabulary_sizes import add_summaries, folder_sizes
 from rankfold.session import scratch_path
 from rankfold.sources.tables import read_table
 from rankfold.sources.text_files import read_lines, scan_corpus, write_lines
@@ -73,6 +75,32 @@ def sentence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.sentence_rows(_corpus(spark, data_dir))
 
 
+def abbreviation_sentences(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every corpus file split into sentences that don't break after abbreviations.
+
+    Abbreviations are learned from the corpus, in whatever language it is, and written to ``path``.
+    """
+    path = path or scratch_path(spark, "abbreviations")
+    files = _corpus(spark, data_dir)
+    co.abbreviations(files).write.parquet(path)
+    return co.whole_sentences(files, spark.read.parquet(path))
+
+
+def subword_vocab_fit(spark: SparkSession, data_dir: str, path: str | None = None, size: int = 2_000) -> DataFrame:
+    """A subword vocabulary learned from the corpus, also written one token per line for the wordpiece jobs."""
+    path = path or scratch_path(spark, "subword-vocab")
+    tokens = learn_subwords(co.token_counts(_corpus(spark, data_dir)), size)
+    vocab = spark.createDataFrame(list(enumerate(tokens)), "line_no bigint, token string")
+    write_lines(vocab, "token", "line_no", path)
+    return vocab
+
+
+def folder_vocabulary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Files, tokens and different tokens of every corpus folder; a later run with the same ``path`` reads only new files."""
+    path = path or scratch_path(spark, "file-summaries")
+    return folder_sizes(add_summaries(_corpus(spark, data_dir), path))
+
+
 def regex_tokens(spark: SparkSession, data_dir: str,
                  pattern: str = tx.SOCIAL_TOKEN_PATTERN) -> DataFrame:
     """Hashtags, mentions and exclamation runs (or any user pattern) per file."""

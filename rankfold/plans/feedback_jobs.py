@@ -11,7 +11,7 @@ from rankfold.operators.ids import dense_index, materialize
 from rankfold.operators.judgments import (JUDGMENT_COLUMNS, build_judgments, collapse_votes,
                                           has_judgment_keys, judged_rows, rank_by_similarity)
 from rankfold.operators.rank_metrics import rank_ndcg
-from rankfold.operators.splits import split_column
+from rankfold.operators.splits import search_key, search_splits, split_column
 from rankfold.operators.text_vectors import text_key
 from rankfold.session import scratch_path
 from rankfold.sources.csv_files import read_judgments_csv, write_judgments_csv
@@ -106,6 +106,17 @@ def query_split_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return judgments.select("qid", "split").dropDuplicates(["qid"])
 
 
+def leak_free_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per qid with its split, the same for all raters who made the same search.
+
+    Letter case, word order and white space don't make another search.
+    """
+    judgments = build_judgments(load_feedback(spark, data_dir), texts=False,
+                                query_columns={"search": search_key(F.col("query_text"))})
+    queries = materialize(judgments.select("qid", "search").dropDuplicates(["qid"]), "query-searches")
+    return queries.join(search_splits(queries), "search").select("qid", "split")
+
+
 def query_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per qid: judged documents, their total vote and the query's split."""
     judgments = build_judgments(load_feedback(spark, data_dir), texts=False, with_split=True)
