@@ -22,6 +22,7 @@ from rankfold.functions import vectors as vx
 from rankfold.operators.ids import dense_index, materialize
 
 TEXTS_PER_TASK = 1_000  # texts tokenized and summed together; a text table is too small in bytes to be split by size
+MAX_TASKS = 20_000  # from here on tasks take more texts each
 MAX_BROADCAST_VALUES = 20_000_000  # tokens x width of the largest word-vector table sent to every task
 
 
@@ -54,7 +55,7 @@ def numbered_texts(texts: DataFrame, name: str = "texts") -> DataFrame:
     distinct = texts.select("text").filter(F.col("text").isNotNull()).distinct()
     numbered = distinct.withColumn("text_id", F.monotonically_increasing_id())
     written = materialize(numbered, name)
-    return written.repartition(max(1, written.count() // TEXTS_PER_TASK), "text_id")
+    return written.repartition(min(MAX_TASKS, max(1, written.count() // TEXTS_PER_TASK)), "text_id")
 
 
 def vectors_by_id(numbered: DataFrame, word_vectors: DataFrame) -> DataFrame:

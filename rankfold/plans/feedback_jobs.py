@@ -12,6 +12,7 @@ from rankfold.operators.judgments import (JUDGMENT_COLUMNS, build_judgments, col
                                           has_judgment_keys, judged_rows, rank_by_similarity)
 from rankfold.operators.rank_metrics import rank_ndcg
 from rankfold.operators.splits import search_key, search_splits, split_column
+from rankfold.operators.substring_index import build_index, find_rows
 from rankfold.operators.text_vectors import text_key
 from rankfold.session import scratch_path
 from rankfold.sources.csv_files import read_judgments_csv, write_judgments_csv
@@ -165,6 +166,13 @@ def text_contains_filter(spark: SparkSession, data_dir: str, needle: str = "acei
     return log.filter(F.col("doc_text").contains(needle)).select("row_id", "doc_id")
 
 
+def indexed_text_search(spark: SparkSession, data_dir: str, needle: str = "aceite", folder: str | None = None) -> DataFrame:
+    """The same rows as ``text_contains_filter``, through an index that further searches of the log can use."""
+    folder = folder or scratch_path(spark, "text-index")
+    build_index(load_feedback(spark, data_dir).select("row_id", "doc_id", "doc_text"), "doc_text", folder)
+    return find_rows(spark, folder, needle).select("row_id", "doc_id")
+
+
 def judgments_csv_handoff(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write judgments as the header CSV the export job reads, and read it back typed."""
     folder = folder or scratch_path(spark, "judgments-csv")

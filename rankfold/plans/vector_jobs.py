@@ -110,9 +110,7 @@ def text_top_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_features(texts: DataFrame, word_vectors: DataFrame, mixture: DataFrame) -> DataFrame:
     """(key, vector, clusters) for distinct texts: mean vector and its top clusters."""
-    scorer = mx.MixtureScorer.from_table(mixture)
-    return tv.vectors_by_key(texts, word_vectors).select(
-        "key", "vector", mx.top_clusters_column(scorer, "vector", N_CLUSTERS_KEPT).alias("clusters"))
+    return mx.with_top_clusters(tv.vectors_by_key(texts, word_vectors), mixture, F.col("vector"), N_CLUSTERS_KEPT, "clusters")
 
 
 def pair_features(pairs: DataFrame, features: DataFrame) -> DataFrame:

@@ -164,3 +164,17 @@ def test_text_vector_drift_equals_plain_means(spark, odd):
     assert found.keys() == expected.keys() and found
     for key, (before, drift) in expected.items():
         assert found[key].prev_week_start == before and abs(found[key].drift - drift) < 1e-8
+
+
+def test_models_too_large_to_ship_score_the_same(spark, sf001, monkeypatch):
+    def results():
+        posteriors = {r.token: r.posteriors for r in vj.cluster_posteriors(spark, sf001).collect()}
+        return posteriors, {r.token: r.top_clusters for r in vj.top_clusters(spark, sf001).collect()}
+
+    posteriors, top = results()
+    monkeypatch.setattr(mx, "MAX_PARAMETER_VALUES", 0)
+    monkeypatch.setattr(mx, "PART_VALUES", 50_000)  # five clusters a part
+    monkeypatch.setattr(mx, "BLOCK_ROWS", 1_000)
+    spread, spread_top = results()
+    assert spread_top == top and spread.keys() == posteriors.keys()
+    assert all(np.allclose(spread[token], own, atol=1e-9) for token, own in posteriors.items())
