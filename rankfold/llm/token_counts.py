@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import cached_property
 
 import numpy as np
@@ -36,9 +37,10 @@ SETTLED = re.compile(r"[\u0000-\u052f\u2000-\u206f\u20a0-\u20bf\u3000-\u30ff\u4e
 #: A run of white space whose last character is cut off by what follows.
 INNER_SPACE = regex.compile(r"\s{2,}(?=\S)")
 
-#: Words whose counts a task keeps at hand, and their greatest length; beyond that it starts afresh.
-KNOWN_WORDS = 300_000
+#: Words whose counts a task keeps at hand, twice as many at most, and their greatest length; pairs of tokens likewise.
+KNOWN_WORDS = 200_000
 KNOWN_LENGTH = 32
+KNOWN_PAIRS = 1_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -73,11 +75,21 @@ class PrefixCounter:
         return {(bytes(map(code.get, a)), bytes(map(code.get, b))): rank for rank, (a, b) in enumerate(pairs)}
 
     @cached_property
-    def spelled(self) -> dict[bytes, bool]:
-        """Whether these bytes are a token, for all tokens and all beginnings of tokens."""
-        tokens = [a + b for a, b in self.ranks]
-        found = {token[:end]: False for token in tokens for end in range(1, len(token))}
-        return found | dict.fromkeys(tokens, True) | {bytes([byte]): True for byte in range(256)}
+    def tokens(self) -> list[bytes]:
+        """All tokens by number; the first stands for the start of a word."""
+        return [b"", *(bytes([byte]) for byte in range(256)), *dict.fromkeys(a + b for a, b in self.ranks)]
+
+    @cached_property
+    def tree(self) -> dict[int, tuple]:
+        """For each byte that tokens begin with: the bytes that can follow, in the same form, and the number of the token so far."""
+        tree = {}
+        for number, token in enumerate(self.tokens[1:], 1):
+            following = tree
+            for byte in token:
+                node = following.setdefault(byte, [{}, 0])
+                following = node[0]
+            node[1] = number
+        return tree
 
     @cached_property
     def splitter(self):
@@ -88,12 +100,13 @@ class PrefixCounter:
         return re.compile("|".join(map(re.escape, self.special))) if self.special else None
 
     @cached_property
-    def meetings(self) -> dict[tuple[bytes, bytes], bool]:
+    def meetings(self) -> dict[int, bool]:
         return {}
 
     @cached_property
-    def words(self) -> dict[str, bytes]:
-        return {}
+    def words(self) -> list[dict[str, bytes]]:
+        """Counts of words: those used of late, and those before them."""
+        return [{}, {}]
 
     def merged(self, word: bytes) -> list[bytes]:
         """The tokens of a short ``word``, by merging neighbours."""
@@ -105,43 +118,44 @@ class PrefixCounter:
             tokens[at:at + 2] = [tokens[at] + tokens[at + 1]]
         return tokens
 
-    def meet(self, left: bytes, right: bytes) -> bool:
-        """Whether the two tokens stay as they are beside each other; ``left`` is empty at the start of a word."""
-        pair = left, right
-        if (found := self.meetings.get(pair)) is None:
-            if len(self.meetings) > KNOWN_WORDS:
-                self.meetings.clear()
-            found = self.meetings[pair] = self.merged(left + right) == [token for token in pair if token]
+    def meet(self, pair: int) -> bool:
+        """Whether the two tokens of ``pair``, the first times 2^20 plus the second, stay as they are beside each other."""
+        if len(self.meetings) > KNOWN_PAIRS:
+            self.meetings.clear()
+        both = [self.tokens[number] for number in (pair >> 20, pair & 0xFFFFF) if number]
+        found = self.meetings[pair] = self.merged(b"".join(both)) == both
         return found
 
     def word_counts(self, word: str) -> bytes:
         """The token count after each character of ``word``, as packed 32-bit numbers."""
-        spelled, text = self.spelled.get, word.encode("utf-8", "surrogatepass")
+        text, tree, known = word.encode("utf-8", "surrogatepass"), self.tree, self.meetings.get
         size = len(text)
-        counts, last = [0] * (size + 1), [None] * (size + 1)
-        last[0], meetings = b"", self.meetings
+        counts, last = [0] * (size + 1), [0] * (size + 1)
         for start in range(size):
-            before = last[start]
-            for end in range(start + 1, size + 1):
-                token = text[start:end]
-                if (whole := spelled(token)) is None:  # no token goes on like this
+            before, count, following = last[start] << 20, counts[start] + 1, tree
+            for end in range(start, size):
+                if (node := following.get(text[end])) is None:  # no token goes on like this
                     break
-                if whole and last[end] is None and (meetings.get((before, token)) or self.meet(before, token)):
-                    counts[end], last[end] = counts[start] + 1, token
-        found = np.array(counts[1:], np.int32)
+                following, token = node
+                if token and not last[end + 1]:
+                    if (stays := known(before | token)) is None:
+                        stays = self.meet(before | token)
+                    if stays:
+                        counts[end + 1], last[end + 1] = count, token
         if size > len(word):
-            found = found[[k + 1 == size or text[k + 1] & 0xC0 != 0x80 for k in range(size)]]
+            counts = [0, *(counts[k] for k in range(1, size + 1) if k == size or text[k] & 0xC0 != 0x80)]
         if word in ("'re", "'ve", "'ll"):  # without its end, a contraction is an apostrophe and a letter
-            found[1] = 2
-        return found.tobytes()
+            counts[2] = 2
+        return array("i", counts[1:]).tobytes()
 
     def known(self, word: str) -> bytes:
-        if (counts := self.words.get(word)) is None:
-            counts = self.word_counts(word)
+        recent, older = self.words
+        if (counts := recent.get(word)) is None:
+            counts = older.get(word) or self.word_counts(word)
             if len(word) <= KNOWN_LENGTH:
-                if len(self.words) > KNOWN_WORDS:
-                    self.words.clear()
-                self.words[word] = counts
+                if len(recent) > KNOWN_WORDS:
+                    self.words[:] = {}, recent
+                self.words[0][word] = counts
         return counts
 
     def plain_counts(self, text: str) -> np.ndarray:
