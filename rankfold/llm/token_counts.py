@@ -110,11 +110,12 @@ class PrefixCounter:
 
     def merged(self, word: bytes) -> list[bytes]:
         """The tokens of a short ``word``, by merging neighbours."""
-        tokens = [word[k:k + 1] for k in range(len(word))]
+        tokens, rank, none = [word[k:k + 1] for k in range(len(word))], self.ranks.get, len(self.ranks)
         while len(tokens) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), k) for k, pair in enumerate(zip(tokens, tokens[1:])))
-            if rank == len(self.ranks):
+            ranks = [rank(pair, none) for pair in zip(tokens, tokens[1:])]
+            if (lowest := min(ranks)) == none:
                 break
+            at = ranks.index(lowest)
             tokens[at:at + 2] = [tokens[at] + tokens[at + 1]]
         return tokens
 
@@ -123,7 +124,7 @@ class PrefixCounter:
         if len(self.meetings) > KNOWN_PAIRS:
             self.meetings.clear()
         both = [self.tokens[number] for number in (pair >> 20, pair & 0xFFFFF) if number]
-        found = self.meetings[pair] = self.merged(b"".join(both)) == both
+        found = self.meetings[pair] = tuple(both) not in self.ranks and self.merged(b"".join(both)) == both
         return found
 
     def word_counts(self, word: str) -> bytes:
