@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from rankfold.llm import repeated_passages
+from rankfold.llm import exact_duplicates, repeated_passages
 from rankfold.llm.exact_duplicates import build_index, mark_duplicates
 from rankfold.llm.repeated_passages import earlier_windows, remove_repeats
 from rankfold.llm.simhash_duplicates import (chain_budgets, key_masks, link_fingerprints, longer_masks,
@@ -48,6 +48,19 @@ def test_full_buckets_are_split(spark):
     assert sum(row["count"] for row in sizes) == 500 and max(row["count"] for row in sizes) <= 20
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_copies_of_one_text_are_divided_into_pages(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(exact_duplicates, "BROADCAST_ROWS", broadcast_rows)
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "copied").otherwise(
+        F.concat(F.lit("own "), "id")).alias("text"))
+    index = build_index(docs.select(F.xxhash64("text").alias("key")), 20)
+    assert [row.pages for row in index.where("rows > 1").collect()] == [10]
+    found = mark_duplicates(docs, bucket_entries=20).select("doc_id", "duplicate.*").collect()
+    assert len(found) == 300
+    for row in found:
+        assert (row.keep_id, row.group_size) == ((299, 200) if row.doc_id % 3 else (row.doc_id, 1))
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
