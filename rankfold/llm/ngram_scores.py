@@ -5,7 +5,8 @@ is ``(c(hw) + m * p(w)) / (c(h) + m)``.  Its logarithm is a part that depends on
 ``w`` and what precedes it, less a part that depends on ``h`` alone.  So all that
 a token needs is known where its word is counted, and one shuffle by word both
 counts the corpus and scores it.  A word with very many occurrences is spread
-further by its preceding word.
+further by its preceding word, and a pair with very many occurrences by text:
+such words and pairs are counted beforehand.
 
 Each share of the words is a trie in two levels, held in flat buffers: words,
 and below each word the words that precede it, as one Elias-Fano sequence of
@@ -28,7 +29,7 @@ from rankfold.llm.frames import set_batch_rows, written
 #: Weight of a word's own probability against what was seen after a word, in tokens.
 SMOOTHING = 200.0
 
-#: Tokens counted and scored in one task, and occurrences from which a word is spread over several.
+#: Tokens counted and scored in one task, and occurrences from which a word or a pair is spread over several.
 SHARE_TOKENS = 3_000_000
 FREQUENT = 500_000
 
@@ -125,8 +126,48 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
 
 
-def packed_tokens(docs: DataFrame, shares: int, frequent: np.ndarray) -> DataFrame:
-    """Tokens dealt by word into ``share``s, as one row of flat buffers for each share and batch of texts."""
+def preceding(codes: list[np.ndarray]) -> np.ndarray:
+    """The leading bits of the word before each token of some texts."""
+    return np.concatenate([np.empty(0, np.uint64), *(part for own in codes for part in ([START], own[:-1]))]).astype(
+        np.uint64) >> np.uint64(64 - CODE_BITS)
+
+
+def pair_keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each pair."""
+    mixed = (words ^ before * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def frequent_pairs(docs: DataFrame, frequent: np.ndarray) -> dict[int, int]:
+    """How often training texts have each pair with more than ``FREQUENT`` occurrences, by its key.
+
+    Both words of such a pair are ``frequent`` themselves, or the first is the start of a text; no others are counted.
+    """
+    firsts = np.append(frequent, START) >> np.uint64(64 - CODE_BITS)
+
+    def count(batches):
+        for batch in batches:
+            codes = [word_codes(text.as_py()) for text in batch.column(0)]
+            words, before = np.concatenate([np.empty(0, np.uint64), *codes]), preceding(codes)
+            trained = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), [len(own) for own in codes])
+            chosen = np.isin(words, frequent) & np.isin(before, firsts)
+            pairs, at = np.unique(pair_keys(words[chosen], before[chosen]), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(pairs.view(np.int64)), pa.array(np.bincount(at, minlength=len(pairs))),
+                pa.array(np.bincount(at[trained[chosen]], minlength=len(pairs)))], ["pair", "n", "trained"])
+
+    if not len(frequent):
+        return {}
+    counts = docs.select("text", "trains").mapInArrow(count, "pair long, n long, trained long").groupBy("pair").agg(
+        F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    return {row.pair % (1 << 64): row.trained for row in counts.where(F.col("n") > FREQUENT).collect()}
+
+
+def packed_tokens(docs: DataFrame, shares: int, frequent: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """Tokens dealt by word into ``share``s, as one row of flat buffers for each share and batch of texts.
+
+    ``frequent`` words are dealt by the word before them as well, and the tokens of frequent ``pairs`` by text.
+    """
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"share int, batch long, ids array<{kind}>, trains binary, words binary, runs binary, before binary, places binary"
 
@@ -137,12 +178,13 @@ def packed_tokens(docs: DataFrame, shares: int, frequent: np.ndarray) -> DataFra
                 number += 1
                 batch = whole.slice(start, 1 << 16)
                 codes = [word_codes(text.as_py()) for text in batch.column(1)]
-                words = np.concatenate(codes)
-                before = np.concatenate([np.concatenate([[START], own[:-1]]) for own in codes]) >> np.uint64(64 - CODE_BITS)
+                words, before = np.concatenate(codes), preceding(codes)
                 places = np.repeat(np.arange(len(codes), dtype=np.uint16), [len(own) for own in codes])
-                spread = np.isin(words, frequent)
-                dealt = ((words ^ np.where(spread, before * np.uint64(0x9E3779B97F4A7C15), np.uint64(0)))
-                         >> np.uint64(20)) % np.uint64(shares)
+                dealt, spread = words >> np.uint64(20), np.flatnonzero(np.isin(words, frequent))
+                dealt[spread] = keys = pair_keys(words[spread], before[spread])
+                apart = np.isin(keys, pairs)
+                dealt[spread[apart]] += places[spread[apart]].astype(np.uint64)
+                dealt %= np.uint64(shares)
                 order = np.lexsort((words, dealt))
                 words, before, places, dealt = words[order], before[order], places[order], dealt[order]
                 bounds = np.searchsorted(dealt, np.arange(shares + 1, dtype=np.uint64))
@@ -168,8 +210,11 @@ def packed_tokens(docs: DataFrame, shares: int, frequent: np.ndarray) -> DataFra
 
 
 def score_share(table: pa.Table, total: int, types: int, texts: int, smoothing: float,
-                frequent: dict[int, int]) -> pa.Table:
-    """Counts one share of the words, builds its trie, and adds up the scores of its tokens by text."""
+                frequent: dict[int, int], frequent_pairs: dict[int, int]) -> pa.Table:
+    """Counts one share of the words, builds its trie, and adds up the scores of its tokens by text.
+
+    ``frequent`` words and pairs come with their counts, as other shares have the rest of their occurrences.
+    """
     buffers = {name: [np.frombuffer(x.as_py(), kind) for x in table.column(name)] for name, kind in (
         ("trains", np.uint8), ("words", np.uint64), ("runs", np.uint32), ("before", np.uint8), ("places", np.uint16))}
     firsts = np.cumsum([0, *map(len, buffers["trains"])])
@@ -184,7 +229,7 @@ def score_share(table: pa.Table, total: int, types: int, texts: int, smoothing:
 
     counts = np.bincount(word[trained], minlength=len(words))
     for k in np.flatnonzero(np.isin(words, np.fromiter(frequent, np.uint64, len(frequent)))):
-        counts[k] = frequent[int(words[k])]  # other shares have the rest of its occurrences
+        counts[k] = frequent[int(words[k])]
     alone = (counts + 1) / (total + types + 1)
     seen = np.flatnonzero(counts)
     parent_of = np.full(len(words), -1)
@@ -192,6 +237,10 @@ def score_share(table: pa.Table, total: int, types: int, texts: int, smoothing:
     keys, at = np.unique(word.astype(np.uint64) << np.uint64(CODE_BITS) | before, return_inverse=True)
     pairs = np.bincount(at[trained], minlength=len(keys))
     key_word, key_before = (keys >> np.uint64(CODE_BITS)).astype(np.int64), keys & np.uint64((1 << CODE_BITS) - 1)
+    if frequent_pairs:
+        spread = pair_keys(words[key_word], key_before)
+        for k in np.flatnonzero(np.isin(spread, np.fromiter(frequent_pairs, np.uint64, len(frequent_pairs)))):
+            pairs[k] = frequent_pairs[int(spread[k])]
     kept = pairs > 0
     trie = PairTrie(words[seen], counts[seen], parent_of[key_word[kept]], key_before[kept], pairs[kept], alone[seen], smoothing)
 
@@ -234,13 +283,16 @@ def score_texts(docs: DataFrame, trains: Column, id_column: str = "doc_id", text
                       F.count_if(F.col("trained") > 0), F.max(F.when(F.col("word") == int(END), F.col("trained")))).first()
     tokens, total, types, trained_texts = sums[0], sums[1], sums[2], sums[3] or 0
     frequent = {row.word % (1 << 64): row.trained for row in counts.where(F.col("n") > FREQUENT).collect()}
+    frequent_codes = np.fromiter(frequent, np.uint64, len(frequent))
+    pairs = frequent_pairs(texts, frequent_codes)
     shares = max(1, math.ceil(tokens / SHARE_TOKENS))
 
     def score(table: pa.Table) -> pa.Table:
-        return score_share(table, total, types, trained_texts, smoothing, frequent)
+        return score_share(table, total, types, trained_texts, smoothing, frequent, pairs)
 
     kind = texts.schema["id"].dataType.simpleString()
-    parts = packed_tokens(texts, shares, np.fromiter(frequent, np.uint64, len(frequent))).groupBy("share").applyInArrow(
+    packed = packed_tokens(texts, shares, frequent_codes, np.fromiter(pairs, np.uint64, len(pairs)))
+    parts = packed.groupBy("share").applyInArrow(
         score, f"batch long, ids array<{kind}>, " + ", ".join(f"{name} binary" for name in SUMS))
     sums = parts.groupBy("batch").applyInArrow(add_up, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return sums.groupBy("id").agg(*[F.sum(name).alias(name) for name in SUMS]).select(

@@ -7,12 +7,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import with_language
-from rankfold.llm import secret_tagger
+from rankfold.llm import ngram_scores, secret_tagger
 from rankfold.llm.language_spans import fit_languages, language_column, switching_path
-from rankfold.llm.ngram_scores import EliasFano, score_texts
+from rankfold.llm.ngram_scores import END, EliasFano, frequent_pairs, packed_tokens, score_texts
 from rankfold.llm.piece_lattice import PieceCodec, Pieces, lattice_paths
 from rankfold.llm.pseudonyms import pseudonymize
 from rankfold.llm.secret_tagger import best_tags, fit_secret_field, pattern_spans, secret_spans
@@ -118,8 +119,15 @@ def test_pseudonyms_are_a_permutation(spark):
     assert distinct[0] == distinct[1]
 
 
-def test_language_model_scores(spark, monkeypatch):
-    texts = ["The cat sat", "the cat ran\taway", None, "", "a b a b a b", "the unknown cat", "the the the"]
+ODD_TEXTS = ["The cat sat", "the cat ran\taway", None, "", "a b a b a b", "the unknown cat", "the the the"]
+#: "of the" makes up half of the tokens.
+ONE_PAIR = [f"of the word{k} of the {'of the ' * (k % 4)}" for k in range(60)]
+
+
+@pytest.mark.parametrize("texts, frequent", [(ODD_TEXTS, 500_000), (ODD_TEXTS, 1), (ONE_PAIR, 20)])
+def test_language_model_scores(spark, monkeypatch, texts, frequent):
+    monkeypatch.setattr(ngram_scores, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_scores, "SHARE_TOKENS", 10 if frequent < 500_000 else 1_000_000)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") != 5, smoothing=10.0).collect()}
     tokens = [[*(t or "").lower().split(), "<end>"] for t in texts]
@@ -136,6 +144,19 @@ def test_language_model_scores(spark, monkeypatch):
         assert math.isclose(row.base_score, sum(map(math.log10, base)), abs_tol=1e-9) and abs(row.score - score) < 0.01
 
 
+def test_a_very_common_pair_is_dealt_over_all_shares(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "FREQUENT", 20)
+    docs = spark.createDataFrame([(k, text, True) for k, text in enumerate(ONE_PAIR * 5)], "id long, text string, trains boolean")
+    words = np.array([xxhash.xxh64_intdigest(word) for word in ("of", "the")] + [int(END)], np.uint64)
+    pairs = frequent_pairs(docs, words)
+    tokens = [["<start>", *text.split(), "<end>"] for text in ONE_PAIR * 5]
+    counts = Counter(pair for own in tokens for pair in zip(own, own[1:]) if "word" not in "".join(pair))
+    assert sorted(pairs.values()) == sorted(n for n in counts.values() if n > 20)
+    packed = packed_tokens(docs, 8, words, np.fromiter(pairs, np.uint64, len(pairs)))
+    sizes = [row.n for row in packed.groupBy("share").agg(F.sum(F.length("places") / 2).alias("n")).collect()]
+    assert sum(sizes) == sum(len(own) - 1 for own in tokens) and len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
 def test_elias_fano_finds_members_only():
     random = np.random.default_rng(8)
     values = np.unique(random.integers(0, 1 << 50, 5000).astype(np.uint64))
