@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rankfold.operators import agreement
+from rankfold.operators import agreement, related_searches as related
 from rankfold.operators.ids import dense_index, materialize
 from rankfold.operators.judgments import (JUDGMENT_COLUMNS, build_judgments, collapse_votes,
                                           has_judgment_keys, judged_rows, rank_by_similarity)
@@ -191,3 +191,8 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.rater_agreement(materialize(votes.select(
         "rater", text_key(F.col("query_text")).alias("query_key"), text_key(F.col("doc_text")).alias("doc_key"), "vote_sum"),
         "rater-votes"))
+
+
+def related_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search, five others whose users found the same documents useful."""
+    return related.related_searches(judged_rows(load_feedback(spark, data_dir)))

@@ -109,3 +109,20 @@ FROM j LEFT JOIN (SELECT rater, COUNT(*) FILTER (agrees) AS agree, COUNT(*) FILT
                   FROM compared GROUP BY rater) n USING (rater)
 GROUP BY j.rater
 """
+
+RELATED_SEARCHES_SQL = r"""
+WITH useful AS (
+  SELECT trim(regexp_replace(lower(query_text), '\s+', ' ', 'g')) AS search, doc_text FROM search_feedback
+  WHERE (vote IS NULL OR vote <> 0) AND rater IS NOT NULL AND query_text IS NOT NULL AND doc_text IS NOT NULL
+  GROUP BY ALL HAVING SUM(vote) > 0),
+sizes AS (SELECT search, COUNT(*) AS n FROM useful GROUP BY search),
+shared AS (
+  SELECT a.search, b.search AS related_search, COUNT(*) AS n_shared
+  FROM useful a JOIN useful b ON a.doc_text = b.doc_text AND a.search <> b.search GROUP BY ALL),
+compared AS (
+  SELECT s.*, n_shared / (x.n + y.n - n_shared) AS overlap
+  FROM shared s JOIN sizes x ON x.search = s.search JOIN sizes y ON y.search = s.related_search)
+SELECT search, CAST(ROW_NUMBER() OVER (PARTITION BY search ORDER BY overlap DESC, related_search) AS INT) AS suggestion_rank,
+       related_search, n_shared, overlap
+FROM compared QUALIFY suggestion_rank <= 5
+"""
