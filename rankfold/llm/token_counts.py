@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,15 @@ SETTLED = re.compile(r"[\u0000-\u052f\u2000-\u206f\u20a0-\u20bf\u3000-\u30ff\u4e
 #: A run of white space whose last character is cut off by what follows.
 INNER_SPACE = regex.compile(r"\s{2,}(?=\S)")
 
+#: Parts words from each other; UTF-8 has no such byte.
+WORD_END = 0xFF
+
+#: Without its end, such a contraction is an apostrophe and a letter.
+CONTRACTIONS = {"'re", "'ve", "'ll"}
+
+#: Characters of the texts whose words are counted together.
+TOGETHER = 2_000_000
+
 #: Words whose counts a task keeps at hand, twice as many at most, and their greatest length; pairs of tokens likewise.
 KNOWN_WORDS = 200_000
 KNOWN_LENGTH = 32
@@ -80,16 +91,21 @@ class PrefixCounter:
         return [b"", *(bytes([byte]) for byte in range(256)), *dict.fromkeys(a + b for a, b in self.ranks)]
 
     @cached_property
-    def tree(self) -> dict[int, tuple]:
-        """For each byte that tokens begin with: the bytes that can follow, in the same form, and the number of the token so far."""
-        tree = {}
+    def tree(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens as a tree of bytes: the node after each node and byte (0: no token goes on like this), and each node's token."""
+        following, tokens = {}, [0, 0]
         for number, token in enumerate(self.tokens[1:], 1):
-            following = tree
+            node = 1
             for byte in token:
-                node = following.setdefault(byte, [{}, 0])
-                following = node[0]
-            node[1] = number
-        return tree
+                step = node << 8 | byte
+                node = following.setdefault(step, len(tokens))
+                if node == len(tokens):
+                    tokens.append(0)
+            tokens[node] = number
+        table = np.zeros((len(tokens), 256), np.int32)
+        table.reshape(-1)[list(following)] = list(following.values())
+        table[:, WORD_END] = 0
+        return table, np.array(tokens)
 
     @cached_property
     def splitter(self):
@@ -100,8 +116,8 @@ class PrefixCounter:
         return re.compile("|".join(map(re.escape, self.special))) if self.special else None
 
     @cached_property
-    def meetings(self) -> dict[int, bool]:
-        return {}
+    def meetings(self) -> Meetings:
+        return Meetings(self)
 
     @cached_property
     def words(self) -> list[dict[str, bytes]]:
@@ -119,74 +135,140 @@ class PrefixCounter:
             tokens[at:at + 2] = [tokens[at] + tokens[at + 1]]
         return tokens
 
-    def meet(self, pair: int) -> bool:
-        """Whether the two tokens of ``pair``, the first times 2^20 plus the second, stay as they are beside each other."""
-        if len(self.meetings) > KNOWN_PAIRS:
-            self.meetings.clear()
-        both = [self.tokens[number] for number in (pair >> 20, pair & 0xFFFFF) if number]
-        found = self.meetings[pair] = tuple(both) not in self.ranks and self.merged(b"".join(both)) == both
-        return found
-
     def word_counts(self, word: str) -> bytes:
         """The token count after each character of ``word``, as packed 32-bit numbers."""
-        text, tree, known = word.encode("utf-8", "surrogatepass"), self.tree, self.meetings.get
+        text, (following, tokens), stays = word.encode("utf-8", "surrogatepass"), map(memoryview, self.tree), self.meetings
         size = len(text)
         counts, last = [0] * (size + 1), [0] * (size + 1)
         for start in range(size):
-            before, count, following = last[start] << 20, counts[start] + 1, tree
+            before, node = last[start] << 20, 1
             for end in range(start, size):
-                if (node := following.get(text[end])) is None:  # no token goes on like this
+                if not (node := following[node, text[end]]):
                     break
-                following, token = node
-                if token and not last[end + 1]:
-                    if (stays := known(before | token)) is None:
-                        stays = self.meet(before | token)
-                    if stays:
-                        counts[end + 1], last[end + 1] = count, token
-        if size > len(word):
-            counts = [0, *(counts[k] for k in range(1, size + 1) if k == size or text[k] & 0xC0 != 0x80)]
-        if word in ("'re", "'ve", "'ll"):  # without its end, a contraction is an apostrophe and a letter
+                token = tokens[node]
+                if token and not last[end + 1] and stays[before | token]:
+                    counts[end + 1], last[end + 1] = counts[start] + 1, token
+        counts = [0, *(counts[k] for k in range(1, size + 1) if k == size or text[k] & 0xC0 != 0x80)]
+        if word in CONTRACTIONS:
             counts[2] = 2
         return array("i", counts[1:]).tobytes()
 
-    def known(self, word: str) -> bytes:
+    def many_word_counts(self, words: list[str]) -> list[bytes]:
+        """``word_counts`` of short words other than contractions, going through all of them in step."""
+        following, tokens = self.tree
+        end_mark = bytes([WORD_END])
+        text = np.frombuffer(b"".join(word.encode("utf-8", "surrogatepass") + end_mark for word in words), np.uint8)
+        counts, last = np.zeros(len(text), np.int32), np.zeros(len(text), np.int64)
+        begins = np.concatenate([[0], np.flatnonzero(text == WORD_END)[:-1] + 1]).astype(np.int64)
+        starts = begins
+        while len(starts):
+            start, end, node = starts, starts, np.ones(len(starts), np.int32)
+            while len(end):
+                node = following[node, text[end]]
+                on = np.flatnonzero(node)
+                start, end, node = start[on], end[on] + 1, node[on]
+                token = tokens[node]
+                open_ends = np.flatnonzero((token > 0) & (last[end] == 0))
+                pairs = last[start[open_ends]] << 20 | token[open_ends]
+                reached = open_ends[np.fromiter(map(self.meetings.__getitem__, pairs.tolist()), bool, len(pairs))]
+                last[end[reached]] = token[reached]
+                counts[end[reached]] = counts[start[reached]] + 1
+            starts = starts[text[starts] != WORD_END] + 1
+        after_character = text & 0xC0 != 0x80
+        after_character[begins] = False
+        packed, ends = counts[after_character].tobytes(), list(accumulate((4 * len(word) for word in words), initial=0))
+        return [packed[start:end] for start, end in zip(ends, ends[1:])]
+
+    def learn(self, words: set[str]) -> None:
+        """Makes sure that the counts of all ``words`` are among the recent ones."""
+        if len(self.words[0]) > KNOWN_WORDS:
+            self.words[:] = {}, {word: counts for word, counts in self.words[0].items() if len(word) <= KNOWN_LENGTH}
         recent, older = self.words
-        if (counts := recent.get(word)) is None:
-            counts = older.get(word) or self.word_counts(word)
-            if len(word) <= KNOWN_LENGTH:
-                if len(recent) > KNOWN_WORDS:
-                    self.words[:] = {}, recent
-                self.words[0][word] = counts
-        return counts
-
-    def plain_counts(self, text: str) -> np.ndarray:
-        """The token count after each character of a text without added tokens."""
+        words = words - recent.keys()
+        recent.update((word, older[word]) for word in words & older.keys())
+        words -= recent.keys()
+        alone = {word for word in words if len(word) > KNOWN_LENGTH} | words & CONTRACTIONS
+        recent.update((word, self.word_counts(word)) for word in alone)
+        if together := list(words - alone):
+            recent.update(zip(together, self.many_word_counts(together)))
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text without added tokens."""
+        if SETTLED.fullmatch(text):
+            return WORD.findall(text)
+        return [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
+
+    def parts(self, text: str) -> list[tuple[str, list[str], int | None]]:
+        """``text`` cut after each added token: the part but for its last character, its words, and where the token starts.
+
+        Until its last character, the beginning of an added token is ordinary text.
+        """
+        found, start = [], 0
+        for token in self.special_pattern.finditer(text) if self.special else ():
+            part = text[start:token.end() - 1]
+            found.append((part, self.split(part), token.start() - start))
+            start = token.end()
+        return [*found, (text[start:], self.split(text[start:]), None)]
+
+    def plain_counts(self, text: str, words: list[str]) -> np.ndarray:
+        """The token count after each character of a text without added tokens, from its ``words``, which are known."""
         if not text:
             return np.zeros(0, np.int32)
-        if SETTLED.fullmatch(text):
-            words = WORD.findall(text)
-        else:
-            words = [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
-        counts = np.frombuffer(b"".join(map(self.known, words)), np.int32).copy()
+        known = self.words[0]
+        counts = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32).copy()
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         totals = counts[np.cumsum(sizes) - 1]
         counts += np.repeat((np.cumsum(totals) - totals).astype(np.int32), sizes)
         for run in INNER_SPACE.finditer(text):
             start, end = run.span()
             before = counts[start - 1] if start else 0
-            counts[end - 1] = before + np.frombuffer(self.known(run.group()), np.int32)[-1]
+            if (space := run.group()) not in known:
+                known[space] = self.word_counts(space)
+            counts[end - 1] = before + np.frombuffer(known[space], np.int32)[-1]
         return counts
 
-    def counts(self, text: str) -> np.ndarray:
-        """The token count of every beginning of ``text``, from the empty one to the whole."""
-        parts, start, before = [np.zeros(1, np.int32)], 0, 0
-        for found in self.special_pattern.finditer(text) if self.special else ():
-            # Until its last character, the beginning of an added token is ordinary text.
-            counts = self.plain_counts(text[start:found.end() - 1]) + before
-            before = (counts[found.start() - start - 1] if found.start() > start else before) + 1
-            parts += [counts, np.array([before], np.int32)]
-            start = found.end()
-        return np.concatenate([*parts, self.plain_counts(text[start:]) + before], dtype=np.int32, casting="same_kind")
+    def counts(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text, the token count of every beginning, from the empty one to the whole."""
+        cut = [self.parts(text) for text in texts]
+        self.learn(set().union(*(words for parts in cut for _, words, _ in parts)))
+        found = []
+        for parts in cut:
+            pieces, before = [np.zeros(1, np.int32)], 0
+            for part, words, token_start in parts:
+                counts = self.plain_counts(part, words) + before
+                pieces.append(counts)
+                if token_start is not None:
+                    before = (counts[token_start - 1] if token_start else before) + 1
+                    pieces.append(np.array([before], np.int32))
+            found.append(np.concatenate(pieces, dtype=np.int32, casting="same_kind"))
+        return found
+
+
+class Meetings(dict):
+    """Whether two tokens, the first times 2^20 plus the second, stay as they are beside each other; found out when first asked."""
+
+    def __init__(self, counter: PrefixCounter):
+        self.counter = counter
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) > KNOWN_PAIRS:
+            self.clear()
+        both = [self.counter.tokens[number] for number in (pair >> 20, pair & 0xFFFFF) if number]
+        found = self[pair] = tuple(both) not in self.counter.ranks and self.counter.merged(b"".join(both)) == both
+        return found
+
+
+def batches(texts: list[str]) -> Iterator[list[str]]:
+    """``texts`` in order, in groups of at most ``TOGETHER`` characters or of one text."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
 
 
 def prefix_counts(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
@@ -201,7 +283,7 @@ def prefix_counts(spark: SparkSession, text: Column, tokenizer_file: str) -> Col
 
     @F.arrow_udf("array<int>")
     def count(texts: pa.Array) -> pa.Array:
-        found = [counter.counts(text.as_py() or "") for text in texts]
+        found = [counts for group in batches([text or "" for text in texts.to_pylist()]) for counts in counter.counts(group)]
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
 

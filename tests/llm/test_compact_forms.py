@@ -95,9 +95,9 @@ def test_counts_of_beginnings_equal_the_library(tokenizer_file):
     for _ in range(400):
         text = "".join(chance.choices(PARTS, k=chance.randrange(15)))
         plain = [len(library.encode(text[:end], add_special_tokens=False).ids) for end in range(len(text) + 1)]
-        assert counter.counts(text).tolist() == plain, text
+        assert counter.counts([text])[0].tolist() == plain, text
     for text in ("x" * 30_000, "\n" * 5_000 + "x", "né" * 9_000):
-        assert counter.counts(text)[-1] == len(library.encode(text, add_special_tokens=False).ids)
+        assert counter.counts([text])[0][-1] == len(library.encode(text, add_special_tokens=False).ids)
 
 
 def test_settled_characters_are_cut_alike(tokenizer_file):
