@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rankfold.llm import queries
+from rankfold.llm import queries, token_counts
 from rankfold.llm.merkle_manifest import address, fold_proof, nodes_in, prove_rows
 from rankfold.llm.token_counts import SETTLED, WORD, PrefixCounter, longest_prefix, prefix_counts
 from rankfold.llm.vector_codes import fit_codes, nearest_entries
@@ -100,6 +100,22 @@ def test_counts_of_beginnings_equal_the_library(tokenizer_file):
         assert counter.counts([text])[0][-1] == len(library.encode(text, add_special_tokens=False).ids)
 
 
+def test_texts_counted_together(tokenizer_file, monkeypatch):
+    """Many texts at once, more words than are kept at hand, and words too long to be kept."""
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(token_counts, "TOGETHER", 300)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    counter, library, chance = PrefixCounter(definition), Tokenizer.from_str(definition), random.Random(8)
+    texts = ["".join(chance.choices([*PARTS, "long" * 12], k=chance.randrange(30))) for _ in range(200)]
+    groups = list(token_counts.batches(texts))
+    assert sum(groups, []) == texts and all(len(group) == 1 or sum(map(len, group)) <= 300 for group in groups)
+    found = [counts for group in groups for counts in counter.counts(group)]
+    assert [counts[-1] for counts in found] == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert [len(counts) for counts in found] == [len(text) + 1 for text in texts]
+    assert counter.counts([]) == []
+
+
 def test_settled_characters_are_cut_alike(tokenizer_file):
     cut = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
     settled = [chr(k) for k in range(0xD7FF) if SETTLED.fullmatch(chr(k))]
