@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankfold.models import listwise as lw
+from rankfold.models import listwise_network as nw
 from rankfold.operators import text_vectors as tv
 from rankfold.plans import vector_jobs as vj
-from rankfold.sources.tables import read_table
+from rankfold.sources.tables import QA_LISTS_SCHEMA, read_table
 
 
 @pytest.fixture
@@ -43,3 +44,16 @@ def test_list_features_do_not_depend_on_the_size_of_the_model(spark, sf001, requ
     found = features()
     assert found.keys() == small.keys()
     assert all(np.allclose(found[key], own, atol=1e-12) for key, own in small.items())
+
+
+def test_network_trains_the_embeddings_in_use_only(spark, tmp_path):
+    rows = [(k, (k, "q", ["a", f"t{k % 7}"]), [("d", "", [f"t{(k + j) % 9}", "b"], j % 3) for j in range(4)]) for k in range(40)]
+    lists = spark.createDataFrame(rows, QA_LISTS_SCHEMA.simpleString())
+    used = ["a", "b", *(f"t{k}" for k in range(9))]
+    tokens = used + [f"unused{k}" for k in range(500)]
+    network, _ = nw.train_network(lists, tokens, str(tmp_path / "state"), rounds=2, checkpoint_every=1)
+    start = nw.Network(tokens)
+    assert all(np.array_equal(own[len(used):], first[len(used):]) for own, first in zip(network.parts[:2], start.parts[:2]))
+    assert not np.allclose(network.parts[1][1:len(used)], start.parts[1][1:len(used)])
+    saved = spark.read.parquet(str(tmp_path / "state" / "state")).first()["weights"]
+    assert len(saved) < len(network.values) - 400 * nw.WIDTH
