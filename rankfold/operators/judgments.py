@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from rankfold.operators.ids import dense_index, materialize, rank_within
 from rankfold.operators.splits import split_column
+from rankfold.operators.text_vectors import text_key
 
 JUDGMENT_COLUMNS = ["qid", "pair_id", "rater", "query_text", "doc_text", "doc_id",
                     "similarity", "vote_sum", "true_rank"]
@@ -49,21 +50,15 @@ def judged_rows(feedback: DataFrame) -> DataFrame:
     return drop_zero_votes(feedback).filter(has_judgment_keys(feedback))
 
 
-def _key_pair(prefix: str, *cols: str) -> list[Column]:
-    """Two independent 64-bit hashes of ``cols``: a 128-bit grouping key.
-
-    Grouping and joining on these numbers instead of the texts keeps long
-    document texts out of every shuffle after the first.
-    """
-    return [F.xxhash64(*cols).alias(f"{prefix}1"), F.xxhash64(F.lit(1), *cols).alias(f"{prefix}2")]
-
-
 def collapse_votes(rows: DataFrame) -> DataFrame:
-    """One row per (rater, query_text, doc_text) with vote total and earliest row.
+    """One row per rater, query text and document text, with vote total and earliest row.
 
-    A plain aggregate, so Spark combines each task's rows before the shuffle
-    and a judgment voted many times costs one shuffled row per task.
+    ``query_key`` and ``doc_key`` stand for the texts.  A plain aggregate, so Spark
+    combines each task's rows before the shuffle and a judgment voted many times
+    costs one shuffled row per task.
     """
+    keyed = rows.select("rater", text_key(F.col("query_text")).alias("query_key"), text_key(F.col("doc_text")).alias("doc_key"),
+                        "vote", "created_at", "row_id", "doc_id", "similarity")
     earliest = F.min(F.struct(
         F.col("created_at").isNull().alias("late"),
         F.col("created_at").alias("created_at"),
@@ -71,44 +66,35 @@ def collapse_votes(rows: DataFrame) -> DataFrame:
         F.col("doc_id").alias("doc_id"),
         F.col("similarity").alias("similarity"),
     ))
-    return (rows.groupBy("rater", "query_text", "doc_text")
+    return (keyed.groupBy("rater", "query_key", "doc_key")
             .agg(F.coalesce(F.sum(F.col("vote").cast("bigint")), F.lit(0)).cast("bigint").alias("vote_sum"),
                  F.min("row_id").alias("first_row"),
                  earliest.alias("earliest"))
-            .select("rater", "query_text", "doc_text", "vote_sum", "first_row",
+            .select("rater", "query_key", "doc_key", "vote_sum", "first_row",
                     F.col("earliest.doc_id").alias("doc_id"),
                     F.col("earliest.similarity").alias("similarity")))
 
 
-def keyed_judgments(rows: DataFrame) -> DataFrame:
-    """Collapsed judgments with a row key ``_rf_jid`` and hashed pair and query keys.
-
-    Written to the shared checkpoint folder, so the row key is stable and
-    the later steps read the collapse instead of recomputing it.
-    """
-    collapsed = collapse_votes(rows)
-    keyed = collapsed.select("*", F.monotonically_increasing_id().alias("_rf_jid"),
-                             *_key_pair("_rf_pk", "query_text", "doc_text"),
-                             *_key_pair("_rf_gk", "rater", "query_text"))
-    return materialize(keyed, "collapsed-votes")
+def keyed_texts(rows: DataFrame, text: str, key: str) -> DataFrame:
+    """(key, text): the different values of column ``text``, each with the key that stands for it."""
+    return rows.select(text).distinct().select(text_key(F.col(text)).alias(key), text)
 
 
-def number_pairs(slim: DataFrame) -> DataFrame:
-    """Add ``pair_id``: pairs numbered 0, 1, ... by their smallest row_id (numeric keys only)."""
-    pairs = slim.groupBy("_rf_pk1", "_rf_pk2").agg(F.min("first_row").alias("_rf_pf"))
+def number_pairs(votes: DataFrame) -> DataFrame:
+    """Add ``pair_id``: pairs numbered 0, 1, ... by their smallest row_id."""
+    pairs = votes.groupBy("query_key", "doc_key").agg(F.min("first_row").alias("_rf_pf"))
     ids = dense_index(pairs, ["_rf_pf"], "pair_id", start=0).drop("_rf_pf")
-    return slim.join(ids, ["_rf_pk1", "_rf_pk2"])
+    return votes.join(ids, ["query_key", "doc_key"])
 
 
-def number_queries(slim: DataFrame) -> DataFrame:
-    """Add ``qid``: (rater, query_text) groups numbered 1, 2, ... by smallest pair_id, then rater.
+def numbered_queries(votes: DataFrame) -> DataFrame:
+    """(rater, query_key, qid): queries numbered 1, 2, ... by smallest pair_id, then rater.
 
-    (smallest pair_id, rater) is unique per group: one rater's groups own
+    (smallest pair_id, rater) is unique per query: one rater's queries own
     disjoint pairs.
     """
-    groups = slim.groupBy("_rf_gk1", "_rf_gk2", "rater").agg(F.min("pair_id").alias("_rf_gf"))
-    ids = dense_index(groups, ["_rf_gf", "rater"], "qid", start=1).drop("_rf_gf")
-    return slim.join(ids, ["_rf_gk1", "_rf_gk2", "rater"])
+    queries = votes.groupBy("rater", "query_key").agg(F.min("pair_id").alias("_rf_gf"))
+    return dense_index(queries, ["_rf_gf", "rater"], "qid", start=1).drop("_rf_gf")
 
 
 def rank_by_votes(judgments: DataFrame, size_name: str | None = None) -> DataFrame:
@@ -128,23 +114,23 @@ def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bo
                     with_split: bool = False, query_columns: dict[str, Column] | None = None) -> DataFrame:
     """The judgments table, one row per (qid, pair_id), columns ``JUDGMENT_COLUMNS``.
 
-    Ids and ranks are computed on a slim numeric table; the texts (query_text,
-    doc_text) are joined back once at the end, and left out when ``texts``
-    is false.  ``with_split`` adds the query's ``split``, hashed from rater
-    and query text before the texts are dropped.  ``query_columns`` are further
-    columns, computed from ``rater`` and ``query_text`` in the same way.
+    Ids and ranks are computed on numbers and keys.  Long texts repeat in many
+    judgments, so only their different values are shuffled: ``query_text`` is joined
+    to the queries, and ``doc_text`` to the ranked judgments at the end.  Both are left
+    out when ``texts`` is false.  ``with_split`` adds the query's ``split``, hashed from
+    rater and query text.  ``query_columns`` are further columns, computed from
+    ``rater`` and ``query_text`` once for each query.
     """
-    own = query_columns or {}
-    keyed = keyed_judgments(judged_rows(feedback))
-    slim = keyed.select("_rf_jid", "_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2", "rater", "first_row",
-                        "vote_sum", "doc_id", "similarity",
-                        split_column(["rater", "query_text"]).alias("split"),
-                        *[column.alias(name) for name, column in own.items()])
-    numbered = materialize(number_queries(number_pairs(slim)).drop("_rf_pk1", "_rf_pk2", "_rf_gk1", "_rf_gk2"),
-                           "numbered-judgments")
-    ranked = rank_by_votes(numbered, size_name=size_name)
-    extra = ([size_name] if size_name else []) + (["split"] if with_split else []) + [*own]
+    rows = judged_rows(feedback)
+    own = ({"split": split_column(["rater", "query_text"])} if with_split else {}) | (query_columns or {})
+    votes = number_pairs(materialize(collapse_votes(rows), "collapsed-votes"))
+    queries = numbered_queries(votes)
+    if texts or own:
+        queries = queries.join(keyed_texts(rows, "query_text", "query_key"), "query_key").select(
+            "rater", "query_key", "qid", *["query_text"] * texts, *[column.alias(name) for name, column in own.items()])
+    numbered = votes.join(queries, ["rater", "query_key"]).drop("query_key", "first_row", *["doc_key"] * (not texts))
+    ranked = rank_by_votes(materialize(numbered, "numbered-judgments"), size_name=size_name)
+    extra = ([size_name] if size_name else []) + [*own]
     if not texts:
         return ranked.select("qid", "pair_id", "rater", "doc_id", "similarity", "vote_sum", "true_rank", *extra)
-    text_side = keyed.select("_rf_jid", "query_text", "doc_text")
-    return ranked.join(text_side, "_rf_jid").select(*JUDGMENT_COLUMNS, *extra)
+    return ranked.join(keyed_texts(rows, "doc_text", "doc_key"), "doc_key").select(*JUDGMENT_COLUMNS, *extra)

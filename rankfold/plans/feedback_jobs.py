@@ -188,9 +188,7 @@ def judgments_csv_handoff(spark: SparkSession, data_dir: str, folder: str | None
 def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rater orders two documents of a search as other raters do."""
     votes = collapse_votes(judged_rows(load_feedback(spark, data_dir)))
-    return agreement.rater_agreement(materialize(votes.select(
-        "rater", text_key(F.col("query_text")).alias("query_key"), text_key(F.col("doc_text")).alias("doc_key"), "vote_sum"),
-        "rater-votes"))
+    return agreement.rater_agreement(materialize(votes.select("rater", "query_key", "doc_key", "vote_sum"), "rater-votes"))
 
 
 def related_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rankfold.operators.judgments import build_judgments
-from rankfold.sources.tables import read_table
+from rankfold.operators.judgments import build_judgments, collapse_votes
+from rankfold.sources.tables import FEEDBACK_SCHEMA, read_table
 
 
 @pytest.fixture(scope="module", params=["sf01", "odd"])
@@ -32,3 +32,14 @@ def test_same_result_under_any_partitioning(spark, folder):
     one = build_judgments(log.coalesce(1))
     many = build_judgments(log.repartition(13, "doc_text"))
     assert _rows(one) == _rows(many)
+
+
+def test_long_texts_are_not_shuffled_with_every_judgment(spark):
+    log = spark.createDataFrame([(n, f"R{n % 7}", "search", n % 3, "long text " * 50 + str(n % 3), 0.5, 1, None) for n in range(60)],
+                                FEEDBACK_SCHEMA)
+    assert "doc_text" not in collapse_votes(log).columns
+    plan = build_judgments(log)._jdf.queryExecution().optimizedPlan().toString()
+    texts = plan[plan.rindex("Join"):]
+    assert "Aggregate [doc_text" in texts  # joined from a table of the different texts
+    found = build_judgments(log).collect()
+    assert len(found) == 21 and {row.doc_text[-1] for row in found if row.doc_id == 2} == {"2"}
