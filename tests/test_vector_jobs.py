@@ -178,3 +178,9 @@ def test_models_too_large_to_ship_score_the_same(spark, sf001, monkeypatch):
     spread, spread_top = results()
     assert spread_top == top and spread.keys() == posteriors.keys()
     assert all(np.allclose(spread[token], own, atol=1e-9) for token, own in posteriors.items())
+
+
+def test_text_vector_drift_groups_keys_instead_of_texts(spark, odd):
+    plan = vj.text_vector_drift(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("doc_text" in line or "text#" in line.replace("query_text#", "") for line in grouped)
