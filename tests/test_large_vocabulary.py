@@ -57,3 +57,14 @@ def test_network_trains_the_embeddings_in_use_only(spark, tmp_path):
     assert not np.allclose(network.parts[1][1:len(used)], start.parts[1][1:len(used)])
     saved = spark.read.parquet(str(tmp_path / "state" / "state")).first()["weights"]
     assert len(saved) < len(network.values) - 400 * nw.WIDTH
+
+
+def test_lists_stay_whole_while_their_features_are_computed(spark, sf001, monkeypatch):
+    tables = [read_table(spark, sf001, name) for name in ("qa_lists", "word_vectors")]
+    one_share = {(r.list_id, r.example_no): r.features for r in lw.example_features(*tables).collect()}
+    monkeypatch.setattr(lw, "SHARE_TOKENS", 500)
+    features = lw.example_features(*tables)
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # words to their vectors, nothing to examples
+    found = {(r.list_id, r.example_no): r.features for r in features.collect()}
+    assert found.keys() == one_share.keys()
+    assert all(np.allclose(found[key], own, atol=1e-12) for key, own in one_share.items())
