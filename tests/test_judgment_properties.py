@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankfold.operators.judgments import build_judgments, collapse_votes
+from rankfold.operators.text_vectors import keyed
 from rankfold.sources.tables import FEEDBACK_SCHEMA, read_table
 
 
@@ -43,3 +44,11 @@ def test_long_texts_are_not_shuffled_with_every_judgment(spark):
     assert "Aggregate [doc_text" in texts  # joined from a table of the different texts
     found = build_judgments(log).collect()
     assert len(found) == 21 and {row.doc_text[-1] for row in found if row.doc_id == 2} == {"2"}
+
+
+def test_keys_stand_for_the_texts_of_judgments(spark, odd):
+    log = read_table(spark, odd, "search_feedback")
+    want = keyed(build_judgments(log)).select("qid", "pair_id", "true_rank", "query_key", "doc_key")
+    found = build_judgments(log, texts=False, keys=True)
+    assert "text" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(found.select(*want.columns).collect()) == sorted(want.collect())
