@@ -18,21 +18,24 @@ from rankfold.operators import text_vectors as tv
 from rankfold.operators.ids import materialize, rank_within
 
 
-def judgment_features(judgments: DataFrame, word_vectors: DataFrame) -> DataFrame:
+def judgment_features(judgments: DataFrame, texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """(qid, pair_id, split, relevance, features): relevance is the vote total, 0 if negative.
 
+    ``judgments`` have the keys of their texts, and ``texts`` holds the texts themselves.  Only the unscaled features are
+    written.
+
     Features are the products of the components of both text vectors, their cosine and distance, the similarity (0 if
     missing), whether there is one, and the logarithm of the document's length, each in standard deviations.  A last
     feature is always 1.
     """
-    keyed = judgments.select(
-        "qid", "pair_id", "split", F.greatest("vote_sum", F.lit(0)).alias("relevance"), F.coalesce("similarity", F.lit(0.0)).alias("near"),
-        F.col("similarity").isNotNull().cast("double").alias("known"), F.log1p(F.length("doc_text").cast("double")).alias("length"),
-        tv.text_key(F.col("query_text")).alias("query_key"), tv.text_key(F.col("doc_text")).alias("doc_key"))
-    both = tv.attach_vectors(keyed, tv.vectors_by_key(tv.feedback_texts(judgments), word_vectors))
+    pairs = judgments.select(
+        "qid", "pair_id", "split", "query_key", "doc_key", F.greatest("vote_sum", F.lit(0)).alias("relevance"), F.coalesce("similarity", F.lit(0.0)).alias("near"),
+        F.col("similarity").isNotNull().cast("double").alias("known"))
+    both = tv.attach_vectors(pairs, tv.vectors_by_key(texts, word_vectors, with_length=True))
     rows = materialize(both.select("qid", "pair_id", "split", "relevance", F.concat(
         F.zip_with("q", "d", lambda a, b: a * b),
-        F.array(F.coalesce(vx.cosine("q", "d"), F.lit(0.0)), vx.euclidean("q", "d"), "near", "known", "length")).alias("features")),
+        F.array(F.coalesce(vx.cosine("q", "d"), F.lit(0.0)), vx.euclidean("q", "d"), "near", "known",
+                F.log1p(F.col("d_length").cast("double")))).alias("features")),
         "judgment-features")
     spread = rows.select(Summarizer.std(array_to_vector("features")).alias("s")).first()["s"]
     if spread is None:

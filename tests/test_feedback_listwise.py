@@ -5,8 +5,10 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from rankfold.models import feedback_lists
 from rankfold.models.feedback_lists import training_lists
 from rankfold.models.listwise import ndcg_at
+from rankfold.operators.ids import materialize
 from rankfold.plans import listwise_jobs
 from rankfold.session import scratch_path
 
@@ -34,3 +36,16 @@ def test_ranker_does_better_than_log_order(spark, sf01):
     print("\ngains", {split: np.mean(own) for split, own in gains.items()}, report[0], report[-1])
     assert np.mean(gains["test"]) >= 0.03
     assert report[-1].train_loss < report[0].train_loss
+
+
+def test_features_of_judgments_are_written_once(spark, sf001, monkeypatch):
+    written = []
+
+    def record(df, name="stage"):
+        written.extend([name] * any("double" in kind and "array" in kind for _, kind in df.dtypes))
+        return materialize(df, name)
+
+    for module in (listwise_jobs, feedback_lists):
+        monkeypatch.setattr(module, "materialize", record)
+    assert listwise_jobs.feedback_listwise_ranker(spark, sf001, rounds=1).count() > 0
+    assert written == ["judgment-features"]
