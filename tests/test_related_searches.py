@@ -3,7 +3,8 @@
 import random
 from collections import defaultdict
 
-from rankfold.operators.related_searches import related_searches
+from rankfold.operators.related_searches import (document_places, group_searches, number_searches, related_searches,
+                                                  useful_documents)
 from rankfold.plans import feedback_jobs
 from rankfold.plans.feedback_sql import RELATED_SEARCHES_SQL
 from tests.oracle import assert_same_rows
@@ -58,3 +59,10 @@ def test_no_votes(spark):
 def test_against_reference_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         assert_same_rows(feedback_jobs.related_searches(spark, folder), folder, RELATED_SEARCHES_SQL)
+
+
+def test_rows_of_documents_hold_numbers_only(spark):
+    useful = useful_documents(spark.createDataFrame([("a", "x", 1), ("b", "x", 1), ("b", "y", 1)], VOTES))
+    members = number_searches(useful)
+    places = document_places(useful, members, group_searches(members, 5))
+    assert {kind for _, kind in places.dtypes} == {"bigint", "int"} and places.count() == 3
