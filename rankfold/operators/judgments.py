@@ -111,7 +111,8 @@ def rank_by_similarity(judgments: DataFrame, tie_break: str = "pair_id",
 
 
 def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bool = True,
-                    with_split: bool = False, query_columns: dict[str, Column] | None = None, keys: bool = False) -> DataFrame:
+                    with_split: bool = False, query_columns: dict[str, Column] | None = None, keys: bool = False,
+                    only: Column | None = None) -> DataFrame:
     """The judgments table, one row per (qid, pair_id), columns ``JUDGMENT_COLUMNS``.
 
     Ids and ranks are computed on numbers and keys.  Long texts repeat in many
@@ -119,12 +120,15 @@ def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bo
     to the queries, and ``doc_text`` to the ranked judgments at the end.  Both are left
     out when ``texts`` is false; ``keys`` then gives ``query_key`` and ``doc_key``, which stand for them.  ``with_split`` adds the query's ``split``, hashed from
     rater and query text.  ``query_columns`` are further columns, computed from
-    ``rater`` and ``query_text`` once for each query.
+    ``rater`` and ``query_text`` once for each query.  ``only``, a condition on ``qid``, gives the judgments of some queries;
+    the others are numbered like them, but not ranked, and their texts stay where they are.
     """
     rows = judged_rows(feedback)
     own = ({"split": split_column(["rater", "query_text"])} if with_split else {}) | (query_columns or {})
     votes = number_pairs(materialize(collapse_votes(rows), "collapsed-votes"))
     queries = numbered_queries(votes)
+    if only is not None:
+        queries = queries.filter(only)
     if texts or own:
         queries = queries.join(keyed_texts(rows, "query_text", "query_key"), "query_key").select(
             "rater", "query_key", "qid", *["query_text"] * texts, *[column.alias(name) for name, column in own.items()])
@@ -134,4 +138,6 @@ def build_judgments(feedback: DataFrame, size_name: str | None = None, texts: bo
     extra = ([size_name] if size_name else []) + [*own]
     if not texts:
         return ranked.select("qid", "pair_id", "rater", "doc_id", "similarity", "vote_sum", "true_rank", *needed, *extra)
+    if only is not None:
+        rows = rows.withColumn("doc_key", text_key(F.col("doc_text"))).join(ranked.select("doc_key"), "doc_key", "left_semi")
     return ranked.join(keyed_texts(rows, "doc_text", "doc_key"), "doc_key").select(*JUDGMENT_COLUMNS, *extra)

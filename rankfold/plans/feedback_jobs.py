@@ -75,7 +75,7 @@ def baseline_ndcg_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_judgments(spark: SparkSession, data_dir: str, qid: int = 1) -> DataFrame:
     """The ranked judgments of one query id (none for an unknown id)."""
-    return build_judgments(load_feedback(spark, data_dir)).filter(F.col("qid") == F.lit(qid))
+    return build_judgments(load_feedback(spark, data_dir), only=F.col("qid") == F.lit(qid))
 
 
 def exclude_queries(judgments: DataFrame, qids: DataFrame) -> DataFrame:

@@ -52,3 +52,10 @@ def test_keys_stand_for_the_texts_of_judgments(spark, odd):
     found = build_judgments(log, texts=False, keys=True)
     assert "text" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(found.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_judgments_of_some_queries_equal_those_of_a_full_build(spark, odd):
+    log = read_table(spark, odd, "search_feedback")
+    some = F.col("qid").isin(1, 7, 20)
+    found = build_judgments(log, only=some)
+    assert found.count() > 3 and sorted(found.collect()) == sorted(build_judgments(log).filter(some).collect())
