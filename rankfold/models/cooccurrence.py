@@ -31,6 +31,9 @@ from rankfold.operators.mixtures import lower_inverse
 BLOCK = 4_096
 PAIRS = 50_000
 
+#: Entries of the matrix that a task holds at once, on average; a block with more is divided by its rows.
+TASK_ENTRIES = 1_000_000
+
 #: Sums are taken over multiples of these fractions.
 STEP, SQUARE_STEP = 2.0 ** -26, 2.0 ** -16
 
@@ -72,8 +75,13 @@ def association_matrix(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
                     value.alias("value")))
 
 
+def block_parts(matrix: DataFrame) -> DataFrame:
+    """(row_block, block, parts): the blocks that have entries, and how many tasks share each."""
+    return matrix.groupBy("row_block", "block").agg(F.ceil(F.count(F.lit(1)) / TASK_ENTRIES).cast("int").alias("parts"))
+
+
 def block_product(width: int, mix: np.ndarray):
-    """Multiplies one block of the matrix with the vectors of its columns, which are turned by ``mix`` first."""
+    """Multiplies whole rows of one block of the matrix with the vectors of its columns, which are turned by ``mix`` first."""
     def product(entries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not entries.num_rows:
             return pa.table({"id": pa.array([], pa.int64()), "vector": pa.array([], pa.list_(pa.float64()))})
@@ -129,6 +137,8 @@ def fit_word_vectors(files: DataFrame, dim: int = 100, min_count: int = 5, seed:
     if not tokens:
         return vocab.select("token", F.array().cast("array<double>").alias("vector"), "count")
     matrix = materialize(association_matrix(nearby_tokens(files, window), vocab), "word-associations")
+    parts, keys = materialize(block_parts(matrix), "block-parts"), ["row_block", "block", "part"]
+    matrix = matrix.join(parts, ["row_block", "block"]).withColumn("part", F.col("row") % F.col("parts")).drop("parts")
     blocks = -(-tokens // BLOCK)
 
     def random_vectors(batches):
@@ -141,8 +151,9 @@ def fit_word_vectors(files: DataFrame, dim: int = 100, min_count: int = 5, seed:
     for turn in range(passes):
         if turn:
             mix = turn_upright(vectors, dim)
-        right = vectors.select("block", "vectors", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("row_block"))
-        products = matrix.groupBy("row_block", "block").cogroup(right.groupBy("row_block", "block")).applyInArrow(
+        right = vectors.join(parts, "block").select(
+            "row_block", "block", "vectors", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        products = matrix.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
             block_product(dim, mix), "id long, vector array<double>")
         sums = products.groupBy("id").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector"))
         if turn < passes - 1:

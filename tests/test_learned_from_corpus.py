@@ -3,11 +3,14 @@
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from rankfold.models import cooccurrence
 from rankfold.operators import corpus as co
 from rankfold.operators import subwords
 from rankfold.plans import corpus_jobs
+from rankfold.sources.tables import read_table
 
 
 def plain_vocabulary(counts, size, min_count):
@@ -80,3 +83,13 @@ def test_without_abbreviations_sentences_stay_the_same(spark, sf001):
     again = {row.path: re.sub(r"\s", "", "".join(row.s)) for row in learned.groupBy("path").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("sentence_no", "sentence"))), lambda x: x.sentence).alias("s")).collect()}
     assert again == plain
+
+
+def test_full_blocks_are_divided_without_changing_the_vectors(spark, sf001, monkeypatch):
+    files = read_table(spark, sf001, "corpus_files")
+    whole = {row.token: row.vector for row in cooccurrence.fit_word_vectors(files, dim=5).collect()}
+    monkeypatch.setattr(cooccurrence, "TASK_ENTRIES", 100)
+    matrix = spark.createDataFrame([(0, k // 250) for k in range(300)], "row_block int, block int")
+    assert {tuple(row) for row in cooccurrence.block_parts(matrix).collect()} == {(0, 0, 3), (0, 1, 1)}
+    divided = {row.token: row.vector for row in cooccurrence.fit_word_vectors(files, dim=5).collect()}
+    assert divided.keys() == whole.keys() and all(np.allclose(divided[t], whole[t], atol=1e-6) for t in whole)
